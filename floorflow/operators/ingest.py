@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from floorflow.functions import calendar_columns
 from floorflow.functions.eventtime import with_event_time
 from floorflow.schema import EVENT_COLUMNS
+from floorflow.sources.tables import cut_lineage
 
 # Wire text fields: key, maximum length in characters, log column.
 TEXT_FIELDS = [
@@ -298,8 +299,11 @@ def classify_fates(acc: DataFrame, log: DataFrame) -> DataFrame:
     """Each accepted message's fate: 'known_in_log', 'new' (first copy by offset) or 'repeat_in_batch'.
 
     The first offset per id is a partial aggregate joined back to the messages,
-    so a heavily repeated id never gathers in one task.
+    so a heavily repeated id never gathers in one task.  The accepted rows are
+    read three times, so they are materialised once in the checkpoint folder;
+    that also keeps the wide decoding projection out of the join planning.
     """
+    acc = cut_lineage(acc)
     known = known_in_log(acc, log).withColumn("_known", F.lit(True))
     first = acc.groupBy("event_id").agg(F.min("msg_offset").alias("_first"))
     j = acc.join(first, "event_id", "inner").join(known, "event_id", "left")

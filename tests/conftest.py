@@ -15,6 +15,7 @@ def spark():
         .appName("floorflow-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
     )
