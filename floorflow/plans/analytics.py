@@ -293,3 +293,10 @@ def late_arrivals_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day: received, late and worst lateness."""
     return quality.late_arrivals_daily(_events(spark, data_dir))
 
+
+
+def stage_duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of pair minutes per stage and start month (exact values)."""
+    from floorflow.operators.quantiles import pair_minute_quantiles
+
+    return pair_minute_quantiles(_events(spark, data_dir))
