@@ -39,30 +39,43 @@ def cycle_bounds(events: DataFrame, lot_key: Column | None = None) -> DataFrame:
     return events.groupBy(key).agg(*_bound_aggs())
 
 
-def lot_cycles(events: DataFrame, fold_lots: bool = False) -> DataFrame:
-    """Cycle time per finished lot.
+def cycle_aggregates(events: DataFrame, fold_lots: bool = False) -> DataFrame:
+    """Per lot: cycle bounds and the four calendar label maxima, open lots included.
 
-    ``cycle_minutes`` counts minute boundaries crossed and is negative when the
-    end precedes the start.  The four calendar labels are separate maxima over
-    all of the lot's events, whatever their status or position, so they need not
-    come from one event.  With ``fold_lots`` lot ids compare ignoring case and
-    trailing spaces and the output carries the folded id.
+    All six are mergeable (min or max), so the same aggregation runs as a
+    streaming state per lot.
     """
     key = fold_key("lot_id") if fold_lots else F.col("lot_id")
-    agg = events.groupBy(key.alias("lot_id")).agg(
+    return events.groupBy(key.alias("lot_id")).agg(
         *_bound_aggs(),
         F.max("event_year").alias("event_year"),
         F.max("event_month").alias("event_month"),
         F.max("event_date").alias("event_date"),
         F.max("event_hour").alias("event_hour"),
     )
+
+
+def complete_cycles(aggregates: DataFrame) -> DataFrame:
+    """Lots of :func:`cycle_aggregates` that have both bounds, with their cycle minutes."""
     return (
-        agg.where(F.col("cycle_start").isNotNull() & F.col("cycle_end").isNotNull())
+        aggregates.where(F.col("cycle_start").isNotNull() & F.col("cycle_end").isNotNull())
         .withColumn("cycle_minutes", minutes_between("cycle_start", "cycle_end"))
         .select(*CYCLE_COLUMNS)
     )
 
 
+def lot_cycles(events: DataFrame, fold_lots: bool = False) -> DataFrame:
+    """Cycle time per finished lot.
+
+    ``cycle_minutes`` counts minute boundaries crossed and is negative when the
+    end precedes the start.  The four calendar labels are separate maxima over
+    all of the lot's events, whatever their status or position, so they need not
+    come from one event.  With ``fold_lots`` lot ids compare ignoring case and
+    trailing spaces and the output carries the folded id.
+    """
+    return complete_cycles(cycle_aggregates(events, fold_lots))
+
+
 def open_lots(events: DataFrame) -> DataFrame:
     """Lots lacking a cycle start, a cycle end or both, with their event count and last event time."""
     agg = events.groupBy("lot_id").agg(
