@@ -49,29 +49,87 @@ def stage_throughput(events: DataFrame) -> DataFrame:
     return ends(events).groupBy(*BUCKET).agg(F.sum(F.col("item_qty").cast("long")).alias("total_items"))
 
 
-def stage_pairs(events: DataFrame) -> DataFrame:
+HOT_KEY_ROWS = 5000
+"""A (lot, stage) with more start and end rows than this is split when pairs are listed."""
+
+MAX_SALTS = 256
+"""Most sub-groups one hot (lot, stage) is split into."""
+
+MAX_BROADCAST_HOT_KEYS = 100_000
+"""Largest hot-key table shipped to every executor; beyond it the key table is joined by shuffle."""
+
+
+def hot_keys(events: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """(lot_id, stage, _salts) of the keys whose start and end rows exceed ``hot_rows``.
+
+    A partial aggregate; at most (rows / hot_rows) keys qualify.
+    """
+    counts = events.where(F.col("status").isin(0, 1)).groupBy("lot_id", "stage").agg(F.count(F.lit(1)).alias("_n"))
+    salts = F.least(F.ceil(F.col("_n") / F.lit(hot_rows)), F.lit(MAX_SALTS)).cast("int")
+    return counts.where(F.col("_n") > hot_rows).select("lot_id", "stage", salts.alias("_salts"))
+
+
+def stage_pairs(events: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every pairing of a start with a strictly later end of the same lot and stage.
 
-    The output itself is quadratic in the repeats of one lot and stage.  The
-    equi-join on (lot, stage) with the time inequality as residual plans as a
-    sort-merge join at scale; adaptive execution splits a skewed key's
-    partition across tasks.  Aggregates over pairs should use
-    :func:`pair_totals` instead of this listing.
+    The output is quadratic in the repeats of one lot and stage, so a hot key
+    is salted: its starts are spread over ``_salts`` sub-groups by a hash of
+    their id and its ends are copied into each sub-group; the equi-join on
+    (lot, stage, salt) with the time inequality as residual then spreads that
+    key's pairs over as many tasks.  Other keys keep salt 0.  Aggregates over
+    pairs should use :func:`pair_totals` instead of this listing.
     """
-    s = starts(events).select(
-        F.col("event_id").alias("start_event_id"),
-        "lot_id",
-        "stage",
-        *CALENDAR,
-        F.col("event_ts").alias("start_ts"),
+    hot = hot_keys(events, hot_rows)
+    hot = F.broadcast(hot) if hot.count() <= MAX_BROADCAST_HOT_KEYS else hot
+    s = (
+        starts(events)
+        .select(
+            F.col("event_id").alias("start_event_id"),
+            "lot_id",
+            "stage",
+            *CALENDAR,
+            F.col("event_ts").alias("start_ts"),
+        )
+        .join(hot, ["lot_id", "stage"], "left")
+        .withColumn(
+            "_salt",
+            F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+                F.pmod(F.xxhash64("start_event_id"), F.col("_salts")).cast("int")
+            ),
+        )
+        .drop("_salts")
+    )
+    e = (
+        ends(events)
+        .select(
+            F.col("event_id").alias("end_event_id"),
+            "lot_id",
+            "stage",
+            F.col("event_ts").alias("end_ts"),
+        )
+        .join(hot, ["lot_id", "stage"], "left")
+        .withColumn(
+            "_salt",
+            F.explode(
+                F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(
+                    F.sequence(F.lit(0), F.col("_salts") - 1)
+                )
+            ),
+        )
+        .select(
+            "end_event_id",
+            F.col("lot_id").alias("e_lot_id"),
+            F.col("stage").alias("e_stage"),
+            F.col("_salt").alias("e_salt"),
+            "end_ts",
+        )
     )
-    e = ends(events).select(
-        F.col("event_id").alias("end_event_id"),
-        F.col("lot_id").alias("e_lot_id"),
-        F.col("stage").alias("e_stage"),
-        F.col("event_ts").alias("end_ts"),
+    cond = (
+        (s.lot_id == e.e_lot_id)
+        & (s.stage == e.e_stage)
+        & (s._salt == e.e_salt)
+        & (s.start_ts < e.end_ts)
     )
-    cond = (s.lot_id == e.e_lot_id) & (s.stage == e.e_stage) & (s.start_ts < e.end_ts)
     return s.join(e, cond, "inner").select(
         "start_event_id",
         "end_event_id",

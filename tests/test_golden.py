@@ -97,3 +97,10 @@ def test_results_do_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
+
+
+def test_salted_pairs_equal_plain_pairs(spark):
+    ev = events(spark, BATCH_1 + BATCH_2[1:])
+    plain = sorted(stages.stage_pairs(ev, hot_rows=10**9).collect())
+    salted = sorted(stages.stage_pairs(ev, hot_rows=2).collect())
+    assert plain == salted and len(plain) > 0
