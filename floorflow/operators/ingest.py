@@ -97,7 +97,8 @@ def decode_messages(messages: DataFrame, plant_tz: str) -> DataFrame:
     """Every message with its typed event fields and ``reject_reason`` (NULL when accepted).
 
     Output columns: ``msg_offset``, ``received_at``, ``body_text``, the event
-    columns of the log except the calendar ones, and ``reject_reason``.  The
+    columns of the log except the calendar ones, ``reject_reason`` and
+    ``absent_int_keys`` (integer keys the body lacks, sorted).  The
     work is staged in layered projections (types, then values, then checks) so
     each JSON lookup is planned and evaluated once.
     """
@@ -169,6 +170,12 @@ def decode_messages(messages: DataFrame, plant_tz: str) -> DataFrame:
         ints["stage_position"].alias("stage_position"),
         "event_ts",
         reason.alias("reject_reason"),
+        F.array_sort(
+            F.filter(
+                F.array(*[F.when(t(name).isNull(), F.lit(key)) for key, name in INT_FIELDS]),
+                lambda k: k.isNotNull(),
+            )
+        ).alias("absent_int_keys"),
     )
 
 
@@ -219,18 +226,19 @@ def event_times(messages: DataFrame, plant_tz: str) -> DataFrame:
     )
 
 
-def int_defaults(messages: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Accepted messages lacking integer keys, with the keys missing and the values used."""
-    p = parse_payloads(messages)
-    v = F.col("_v")
-    absent = F.filter(
-        F.array(*[F.when(_variant_at(v, f"$.{k}").isNull(), F.lit(k)) for k, _ in sorted(INT_FIELDS)]),
-        lambda x: x.isNotNull(),
-    )
-    keys = p.select("msg_offset", F.array_sort(absent).alias("missing_keys")).where(F.size("missing_keys") > 0)
-    acc = accepted(decoded).select("msg_offset", "origin", "status", "item_qty", "stage_position")
-    return keys.join(acc, "msg_offset", "inner").select(
-        "msg_offset", "missing_keys", "origin", "status", "item_qty", "stage_position"
+def int_defaults(decoded: DataFrame) -> DataFrame:
+    """Accepted messages lacking integer keys, with the keys missing and the values used.
+
+    Key names are case-sensitive, so ``status`` or the correctly spelled
+    ``TipoEtapaNoCiclo`` leave the field absent; an explicit null is a rejection.
+    """
+    return decoded.where(F.col("reject_reason").isNull() & (F.size("absent_int_keys") > 0)).select(
+        "msg_offset",
+        F.col("absent_int_keys").alias("missing_keys"),
+        "origin",
+        "status",
+        "item_qty",
+        "stage_position",
     )
 
 

@@ -24,23 +24,24 @@ def _decoded(spark: SparkSession, data_dir: str, plant_tz: str) -> DataFrame:
 
 def _decoded_once(spark: SparkSession, data_dir: str, plant_tz: str) -> DataFrame:
     # Decoding is one wide projection; materialising it lets several consumers
-    # share it and keeps joins downstream from re-planning the whole decoder.
+    # share it, and keeps filters and joins downstream from inlining and
+    # re-planning the whole decoder.
     return cut_lineage(_decoded(spark, data_dir, plant_tz))
 
 
 def accepted_messages(spark: SparkSession, data_dir: str, plant_tz: str = PLANT_TZ) -> DataFrame:
     """Every valid message as a typed event row, repeats included."""
-    return ing.accepted(_decoded(spark, data_dir, plant_tz))
+    return ing.accepted(_decoded_once(spark, data_dir, plant_tz))
 
 
 def rejected_messages(spark: SparkSession, data_dir: str, plant_tz: str = PLANT_TZ) -> DataFrame:
     """Every invalid message with the first reason it fails."""
-    return ing.rejected(_decoded(spark, data_dir, plant_tz))
+    return ing.rejected(_decoded_once(spark, data_dir, plant_tz))
 
 
 def payload_int_defaults(spark: SparkSession, data_dir: str, plant_tz: str = PLANT_TZ) -> DataFrame:
     """Accepted messages lacking integer keys and the values those take."""
-    return ing.int_defaults(_messages(spark, data_dir), _decoded_once(spark, data_dir, plant_tz))
+    return ing.int_defaults(_decoded_once(spark, data_dir, plant_tz))
 
 
 def parse_event_times(spark: SparkSession, data_dir: str, plant_tz: str = PLANT_TZ) -> DataFrame:
@@ -66,7 +67,7 @@ def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_summary_daily(spark: SparkSession, data_dir: str, plant_tz: str = PLANT_TZ) -> DataFrame:
     """Rejected messages per arrival date and reason, with their share."""
-    return ing.reject_summary_daily(_decoded(spark, data_dir, plant_tz))
+    return ing.reject_summary_daily(_decoded_once(spark, data_dir, plant_tz))
 
 
 def dedupe_events(spark: SparkSession, data_dir: str, plant_tz: str = PLANT_TZ) -> DataFrame:

@@ -141,3 +141,55 @@ def test_invalid_utf8_is_replaced(spark, bad):
     b = body().replace(b"Worker 0", bad + b"Worker 0")
     r = _decode(spark, [b])[0]
     assert r.reject_reason is None and r.worker_name == b.decode("utf-8", "replace").split('"Nome": "')[1].split('"')[0]
+
+
+def _rules_view(small_dir):
+    rows = []
+    for m in pq.read_table(f"{small_dir}/event_messages.parquet").to_pylist():
+        reason, vals, text = validate(m["body"], TZ)
+        rows.append((m, reason, vals))
+    return rows
+
+
+def test_int_defaults_and_ingest_match_python_rules(spark, small_dir):
+    from floorflow.plans import ingestion
+    from message_rules import INTS, parse_object
+
+    rows = _rules_view(small_dir)
+    want_defaults = {}
+    for m, reason, vals in rows:
+        if reason is None:
+            _, obj = parse_object(m["body"])
+            miss = [k for k, _ in sorted(INTS) if k not in obj]
+            if miss:
+                want_defaults[m["msg_offset"]] = (miss, vals["origin"], vals["status"], vals["item_qty"], vals["stage_position"])
+    got = {
+        r.msg_offset: (list(r.missing_keys), r.origin, r.status, r.item_qty, r.stage_position)
+        for r in ingestion.payload_int_defaults(spark, small_dir).collect()
+    }
+    assert got == want_defaults
+
+    log_ids = {r[0] for r in pq.read_table(f"{small_dir}/shop_events.parquet", columns=["event_id"]).to_pylist() for r in [tuple(r.values())]}
+    first = {}
+    for m, reason, vals in sorted(rows, key=lambda x: x[0]["msg_offset"]):
+        if reason is None and vals["event_id"] not in log_ids and vals["event_id"] not in first:
+            first[vals["event_id"]] = (m["msg_offset"], vals["event_ts"], m["received_at"])
+    got = {r.event_id: (r.event_ts, r.received_at) for r in ingestion.ingest_messages(spark, small_dir).collect()}
+    assert got == {k: (v[1], v[2]) for k, v in first.items()}
+
+
+def test_field_inventory_counts_keys(spark, small_dir):
+    from collections import Counter
+
+    from floorflow.plans import ingestion
+    from message_rules import parse_object
+
+    keys, nulls = Counter(), Counter()
+    for m in pq.read_table(f"{small_dir}/event_messages.parquet").to_pylist():
+        _, obj = parse_object(m["body"])
+        if obj is not None:
+            for k, v in obj.items():
+                keys[k] += 1
+                nulls[k] += v is None
+    got = {r.key_name: (r.messages, r.null_values) for r in ingestion.payload_field_inventory(spark, small_dir).collect()}
+    assert got == {k: (keys[k], nulls[k]) for k in keys}
