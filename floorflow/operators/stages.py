@@ -79,50 +79,54 @@ def stage_pairs(events: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     key's pairs over as many tasks.  Other keys keep salt 0.  Aggregates over
     pairs should use :func:`pair_totals` instead of this listing.
     """
-    hot = hot_keys(events, hot_rows)
-    hot = F.broadcast(hot) if hot.count() <= MAX_BROADCAST_HOT_KEYS else hot
-    s = (
-        starts(events)
-        .select(
-            F.col("event_id").alias("start_event_id"),
-            "lot_id",
-            "stage",
-            *CALENDAR,
-            F.col("event_ts").alias("start_ts"),
-        )
-        .join(hot, ["lot_id", "stage"], "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64("start_event_id"), F.col("_salts")).cast("int")
-            ),
-        )
-        .drop("_salts")
+    s = starts(events).select(
+        F.col("event_id").alias("start_event_id"),
+        "lot_id",
+        "stage",
+        *CALENDAR,
+        F.col("event_ts").alias("start_ts"),
     )
-    e = (
-        ends(events)
-        .select(
-            F.col("event_id").alias("end_event_id"),
-            "lot_id",
-            "stage",
-            F.col("event_ts").alias("end_ts"),
-        )
-        .join(hot, ["lot_id", "stage"], "left")
-        .withColumn(
-            "_salt",
-            F.explode(
-                F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(
-                    F.sequence(F.lit(0), F.col("_salts") - 1)
-                )
-            ),
+    e = ends(events).select(
+        F.col("event_id").alias("end_event_id"),
+        "lot_id",
+        "stage",
+        F.col("event_ts").alias("end_ts"),
+    )
+    hot = hot_keys(events, hot_rows)
+    n_hot = hot.count()
+    if n_hot == 0:
+        s = s.withColumn("_salt", F.lit(0))
+        e = e.withColumn("_salt", F.lit(0))
+    else:
+        hot = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT_KEYS else hot
+        s = (
+            s.join(hot, ["lot_id", "stage"], "left")
+            .withColumn(
+                "_salt",
+                F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+                    F.pmod(F.xxhash64("start_event_id"), F.col("_salts")).cast("int")
+                ),
+            )
+            .drop("_salts")
         )
-        .select(
-            "end_event_id",
-            F.col("lot_id").alias("e_lot_id"),
-            F.col("stage").alias("e_stage"),
-            F.col("_salt").alias("e_salt"),
-            "end_ts",
+        e = (
+            e.join(hot, ["lot_id", "stage"], "left")
+            .withColumn(
+                "_salt",
+                F.explode(
+                    F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(
+                        F.sequence(F.lit(0), F.col("_salts") - 1)
+                    )
+                ),
+            )
+            .drop("_salts")
         )
+    e = e.select(
+        "end_event_id",
+        F.col("lot_id").alias("e_lot_id"),
+        F.col("stage").alias("e_stage"),
+        F.col("_salt").alias("e_salt"),
+        "end_ts",
     )
     cond = (
         (s.lot_id == e.e_lot_id)
