@@ -9,6 +9,7 @@ from floorflow.operators import ingest as ing
 from floorflow.operators import payloads
 from floorflow.plans import maintenance
 from floorflow.sources import store as st
+from floorflow.sources.payloads import write_payloads
 from floorflow.sources.tables import cut_lineage, new_work_dir, read_table
 
 PLANT_TZ = "America/Sao_Paulo"
@@ -122,7 +123,7 @@ def encode_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log event as a wire JSON message, written to an outbox folder and read back."""
     bodies = payloads.encode_events(read_table(spark, data_dir, "shop_events"))
     out = new_work_dir(spark, "outbox")
-    bodies.write.mode("overwrite").parquet(out)
+    write_payloads(bodies, out, fmt="parquet")
     return spark.read.parquet(out)
 
 
@@ -132,7 +133,7 @@ def publish_planned_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
     bodies = payloads.encode_events(interval_events(spark, data_dir), keep_nulls=True)
     out = new_work_dir(spark, "publish")
-    bodies.write.mode("overwrite").parquet(out)
+    write_payloads(bodies, out, fmt="parquet")
     return spark.read.parquet(out)
 
 

@@ -193,3 +193,19 @@ def test_field_inventory_counts_keys(spark, small_dir):
                 nulls[k] += v is None
     got = {r.key_name: (r.messages, r.null_values) for r in ingestion.payload_field_inventory(spark, small_dir).collect()}
     assert got == {k: (keys[k], nulls[k]) for k in keys}
+
+
+def test_text_payload_round_trip(spark, small_dir):
+    import tempfile
+
+    from floorflow.sources.payloads import read_payloads, write_payloads
+
+    ev = spark.read.parquet(f"{small_dir}/shop_events.parquet")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/outbox"
+    write_payloads(payloads.encode_events(ev), out, fmt="text")
+    msgs = read_payloads(spark, out, fmt="text")
+    dec = ing.accepted(ing.decode_messages(msgs, TZ))
+    cols = [c for c in dec.columns if c not in ("msg_offset", "received_at")]
+    within = ev.where("length(event_id) <= 36 and length(stage) <= 50 and length(lot_id) <= 100 and length(worker_name) <= 150")
+    assert sorted(dec.select(*cols).collect()) == sorted(within.select(*cols).collect())
+    assert msgs.select("msg_offset").distinct().count() == ev.count()
