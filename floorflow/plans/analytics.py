@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from floorflow.functions import fold_key
 from floorflow.operators import cycles as cyc
-from floorflow.operators import maintain, ordering, quality, reports, stages, wip
+from floorflow.operators import maintain, ordering, quality, quantiles, reports, routing, stages, wip
 from floorflow.schema import EVENT_COLUMNS
 from floorflow.sources.tables import read_table
 
@@ -170,9 +170,7 @@ def wip_by_stage_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_vs_actual_stage_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned minutes of each lot step against its actual mean pair minutes."""
-    from floorflow.operators.routing import plan_vs_actual
-
-    return plan_vs_actual(
+    return routing.plan_vs_actual(
         read_table(spark, data_dir, "lot_step_plans"), _route(spark, data_dir), _events(spark, data_dir)
     )
 
@@ -297,6 +295,4 @@ def late_arrivals_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile of pair minutes per stage and start month (exact values)."""
-    from floorflow.operators.quantiles import pair_minute_quantiles
-
-    return pair_minute_quantiles(_events(spark, data_dir))
+    return quantiles.pair_minute_quantiles(_events(spark, data_dir))

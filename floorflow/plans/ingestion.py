@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from floorflow.operators import ingest as ing
 from floorflow.operators import payloads
-from floorflow.plans import maintenance
+from floorflow.plans import maintenance, planning
 from floorflow.sources import store as st
 from floorflow.sources.payloads import write_payloads
 from floorflow.sources.tables import cut_lineage, new_work_dir, read_table
@@ -129,9 +129,7 @@ def encode_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_planned_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan all released lots and publish their start and end events as wire JSON messages."""
-    from floorflow.plans.planning import interval_events
-
-    bodies = payloads.encode_events(interval_events(spark, data_dir), keep_nulls=True)
+    bodies = payloads.encode_events(planning.interval_events(spark, data_dir), keep_nulls=True)
     out = new_work_dir(spark, "publish")
     write_payloads(bodies, out, fmt="parquet")
     return spark.read.parquet(out)
