@@ -188,3 +188,40 @@ def stage_handoff_gaps(events: DataFrame, route: DataFrame) -> DataFrame:
         "first_start",
         minutes_between("prev_last_end", "first_start").alias("gap_minutes"),
     )
+
+
+def lot_route_progress(events: DataFrame, route: DataFrame) -> DataFrame:
+    """How far each lot has come along the route.
+
+    Per lot (exact id): the number of distinct route stages it has finished
+    (an end event of that exact stage name), the furthest finished route
+    position and its stage, the time of its last event of any kind, and whether
+    its cycle is complete (a first-position start and a last-position end).
+    Lots whose events name no route stage still appear, with no progress.
+    """
+    r = F.broadcast(route.select("seq", "stage"))
+    finished = (
+        events.where(F.col("status") == 1)
+        .select("lot_id", "stage")
+        .join(r, "stage", "inner")
+        .groupBy("lot_id")
+        .agg(
+            F.countDistinct("seq").alias("stages_finished"),
+            F.max(F.struct("seq", "stage")).alias("_last"),
+        )
+    )
+    per_lot = events.groupBy("lot_id").agg(
+        F.max("event_ts").alias("last_event_ts"),
+        (
+            F.max(((F.col("stage_position") == 0) & (F.col("status") == 0)).cast("int")) == 1
+        ).alias("_has_start"),
+        (F.max(((F.col("stage_position") == 2) & (F.col("status") == 1)).cast("int")) == 1).alias("_has_end"),
+    )
+    return per_lot.join(finished, "lot_id", "left").select(
+        "lot_id",
+        F.coalesce(F.col("stages_finished"), F.lit(0)).cast("long").alias("stages_finished"),
+        F.col("_last.seq").alias("last_finished_seq"),
+        F.col("_last.stage").alias("last_finished_stage"),
+        "last_event_ts",
+        (F.col("_has_start") & F.col("_has_end")).alias("cycle_complete"),
+    )

@@ -296,3 +296,8 @@ def late_arrivals_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile of pair minutes per stage and start month (exact values)."""
     return quantiles.pair_minute_quantiles(_events(spark, data_dir))
+
+
+def lot_route_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lot: route stages finished, furthest finished stage, last event, cycle complete."""
+    return quality.lot_route_progress(_events(spark, data_dir), _route(spark, data_dir))
