@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorflow.functions import calendar_columns
+from floorflow.functions import calendar_columns, fold_key
 from floorflow.functions.eventtime import with_event_time
 from floorflow.schema import EVENT_COLUMNS
 from floorflow.sources.tables import cut_lineage
@@ -323,7 +323,15 @@ def classify_fates(acc: DataFrame, log: DataFrame) -> DataFrame:
     return j.withColumn("fate", fate).drop("_known", "_first")
 
 
-def new_events(acc: DataFrame, log: DataFrame) -> DataFrame:
-    """Accepted messages to append to the log, as log rows with calendar columns."""
+def new_events(acc: DataFrame, log: DataFrame, fold_keys: bool = False) -> DataFrame:
+    """Accepted messages to append to the log, as log rows with calendar columns.
+
+    Texts keep their exact content by default.  With ``fold_keys`` the lot id and
+    stage name are stored folded (upper case, trailing spaces removed), so that
+    every later summary compares them the way a case-insensitive, padding-blind
+    store collation would.
+    """
     fresh = classify_fates(acc, log).where(F.col("fate") == "new")
+    if fold_keys:
+        fresh = fresh.withColumns({"lot_id": fold_key("lot_id"), "stage": fold_key("stage")})
     return with_calendar(fresh).select(*EVENT_COLUMNS)

@@ -102,7 +102,7 @@ def ingest_batch(
 
 
 def ingest_messages(spark: SparkSession, data_dir: str, plant_tz: str = PLANT_TZ) -> DataFrame:
-    """Ingest the queued messages into a fresh store over the delivered log; the appended rows."""
+    """Ingest the queued messages into a fresh store over the given log; the appended rows."""
     store = new_work_dir(spark, "ingest")
     st.init_store(spark, store)
     base = read_table(spark, data_dir, "shop_events")

@@ -11,7 +11,7 @@ from floorflow.sources.tables import cut_lineage, new_work_dir, read_table
 
 
 def seeded_store(spark: SparkSession, data_dir: str) -> str:
-    """A fresh store seeded with the delivered recorded cycles and stored summaries."""
+    """A fresh store seeded with the given recorded cycles and stored summaries."""
     store = new_work_dir(spark, "store")
     st.init_store(
         spark,
@@ -51,7 +51,7 @@ def refresh(spark: SparkSession, log: DataFrame, store: str) -> DataFrame:
 
 
 def refresh_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a store seeded with the delivered summaries from the delivered log."""
+    """Refresh a store seeded with the given summaries from the given log."""
     store = seeded_store(spark, data_dir)
     return refresh(spark, read_table(spark, data_dir, "shop_events"), store)
 

@@ -1,6 +1,6 @@
 """Plain SQL statements of what the jobs compute, used to cross-check them.
 
-Each ``sql/<job>.sql`` file states a job's result over the delivered tables,
+Each ``sql/<job>.sql`` file states a job's result over the input tables,
 registered as views under their table names, in a brute-force way (pairs are
 really joined, hours really enumerated), so it checks the scalable Spark plan
 with an independent formulation.

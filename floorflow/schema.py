@@ -119,4 +119,4 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "lot_step_plans": LOT_STEP_PLANS,
     "route_stages": ROUTE_STAGES,
 }
-"""Schemas of the tables as delivered (stored integer summaries are 32-bit there)."""
+"""Schemas of the input tables (stored integer summaries are 32-bit there)."""

@@ -1 +1 @@
-"""Readers and writers: delivered tables, the event store, raw payloads and JDBC."""
+"""Readers and writers: input tables, the event store, raw payloads and JDBC."""

@@ -1,4 +1,4 @@
-"""Reading the delivered tables and locating shared working storage."""
+"""Reading the input tables and locating shared working storage."""
 
 from __future__ import annotations
 

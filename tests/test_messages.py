@@ -209,3 +209,16 @@ def test_text_payload_round_trip(spark, small_dir):
     within = ev.where("length(event_id) <= 36 and length(stage) <= 50 and length(lot_id) <= 100 and length(worker_name) <= 150")
     assert sorted(dec.select(*cols).collect()) == sorted(within.select(*cols).collect())
     assert msgs.select("msg_offset").distinct().count() == ev.count()
+
+
+def test_folded_keys_at_ingest(spark):
+    df = spark.createDataFrame(
+        [(0, dt.datetime(2025, 4, 1), body(Etapa="corte  ", IdentificadorExterno="l1 "))],
+        "msg_offset bigint, received_at timestamp_ntz, body binary",
+    )
+    log = spark.createDataFrame([], "event_id string")
+    acc = ing.accepted(ing.decode_messages(df, TZ))
+    exact = ing.new_events(acc, log).collect()[0]
+    folded = ing.new_events(acc, log, fold_keys=True).collect()[0]
+    assert (exact.stage, exact.lot_id) == ("corte  ", "l1 ")
+    assert (folded.stage, folded.lot_id) == ("CORTE", "L1")
