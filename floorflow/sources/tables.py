@@ -15,7 +15,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Full scan of one delivered table with its declared schema.
+    """Full scan of one input table with its declared schema.
 
     Catalyst prunes columns and pushes filters into the Parquet scan, so callers
     select what they need after this call.
