@@ -12,7 +12,7 @@ from importlib import resources
 
 
 def available() -> list[str]:
-    """Names of the jobs that have a reference statement."""
+    """Names of the jobs that have a SQL statement."""
     return sorted(
         p.name[: -len(".sql")]
         for p in resources.files("floorflow.plans").joinpath("sql").iterdir()
@@ -21,5 +21,5 @@ def available() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """The reference statement of job ``name``."""
+    """The SQL statement of job ``name``."""
     return resources.files("floorflow.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
