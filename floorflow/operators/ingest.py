@@ -72,8 +72,13 @@ def spread(messages: DataFrame) -> DataFrame:
     Decoding costs microseconds per message and per field; a queue export that
     arrives as a few large files would otherwise decode on a few cores.
     """
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < cores:
+    try:
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        partitions = messages.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the source layout.
+        return messages
+    if partitions < cores:
         return messages.repartition(cores)
     return messages
 
