@@ -308,15 +308,17 @@ def known_in_log(batch_ids: DataFrame, log: DataFrame) -> DataFrame:
     return log.select("event_id").join(side, "event_id", "left_semi").distinct()
 
 
-def classify_fates(acc: DataFrame, log: DataFrame) -> DataFrame:
+def classify_fates(acc: DataFrame, log: DataFrame, materialize: bool = True) -> DataFrame:
     """Each accepted message's fate: 'known_in_log', 'new' (first copy by offset) or 'repeat_in_batch'.
 
     The first offset per id is a partial aggregate joined back to the messages,
     so a heavily repeated id never gathers in one task.  The accepted rows are
-    read three times, so they are materialised once in the checkpoint folder;
-    that also keeps the wide decoding projection out of the join planning.
+    read three times, so unless the caller passes rows that are already
+    materialised (``materialize=False``), they are checkpointed once; that also
+    keeps the wide decoding projection out of the join planning.
     """
-    acc = cut_lineage(acc)
+    if materialize:
+        acc = cut_lineage(acc)
     known = known_in_log(acc, log).withColumn("_known", F.lit(True))
     first = acc.groupBy("event_id").agg(F.min("msg_offset").alias("_first"))
     j = acc.join(first, "event_id", "inner").join(known, "event_id", "left")
@@ -328,7 +330,7 @@ def classify_fates(acc: DataFrame, log: DataFrame) -> DataFrame:
     return j.withColumn("fate", fate).drop("_known", "_first")
 
 
-def new_events(acc: DataFrame, log: DataFrame, fold_keys: bool = False) -> DataFrame:
+def new_events(acc: DataFrame, log: DataFrame, fold_keys: bool = False, materialize: bool = True) -> DataFrame:
     """Accepted messages to append to the log, as log rows with calendar columns.
 
     Texts keep their exact content by default.  With ``fold_keys`` the lot id and
@@ -336,7 +338,7 @@ def new_events(acc: DataFrame, log: DataFrame, fold_keys: bool = False) -> DataF
     every later summary compares them the way a case-insensitive, padding-blind
     store collation would.
     """
-    fresh = classify_fates(acc, log).where(F.col("fate") == "new")
+    fresh = classify_fates(acc, log, materialize).where(F.col("fate") == "new")
     if fold_keys:
         fresh = fresh.withColumns({"lot_id": fold_key("lot_id"), "stage": fold_key("stage")})
     return with_calendar(fresh).select(*EVENT_COLUMNS)

@@ -74,7 +74,7 @@ def reject_summary_daily(spark: SparkSession, data_dir: str, plant_tz: str = PLA
 def dedupe_events(spark: SparkSession, data_dir: str, plant_tz: str = PLANT_TZ) -> DataFrame:
     """Fate of every accepted message against the batch and the log."""
     acc = ing.accepted(_decoded_once(spark, data_dir, plant_tz))
-    fates = ing.classify_fates(acc, read_table(spark, data_dir, "shop_events"))
+    fates = ing.classify_fates(acc, read_table(spark, data_dir, "shop_events"), materialize=False)
     return fates.select("msg_offset", "event_id", "fate")
 
 
@@ -97,7 +97,7 @@ def ingest_batch(
     st.write_quarantine(ing.rejected(decoded), store, batch_id)
     others = st.read_appended(spark, store).where(F.col("ingest_batch") != batch_id).drop("ingest_batch")
     log = base_log.select("event_id").unionByName(others.select("event_id"))
-    st.append_events(ing.new_events(ing.accepted(decoded), log), store, batch_id)
+    st.append_events(ing.new_events(ing.accepted(decoded), log, materialize=False), store, batch_id)
     return st.read_appended(spark, store).where(F.col("ingest_batch") == batch_id).drop("ingest_batch")
 
 
