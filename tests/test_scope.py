@@ -15,6 +15,7 @@ def test_touched_dates_are_enough(spark, small_dir, cut):
     scope = maintain.touched_scope(batch, prior)
     for name, summarise in [("throughput", stages.stage_throughput), ("duration", stages.stage_duration)]:
         dates = scope.where(F.col("summary") == name).select("event_date")
-        kept = summarise(prior).join(dates, "event_date", "left_anti")
-        redone = summarise(ev).join(dates, "event_date", "left_semi")
-        assert sorted(kept.unionByName(redone).collect()) == sorted(summarise(ev).collect()), name
+        full = summarise(ev)
+        kept = summarise(prior).join(dates, "event_date", "left_anti").select(*full.columns)
+        redone = full.join(dates, "event_date", "left_semi").select(*full.columns)
+        assert sorted(kept.unionByName(redone).collect()) == sorted(full.collect()), name
