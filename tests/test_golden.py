@@ -104,3 +104,11 @@ def test_salted_pairs_equal_plain_pairs(spark):
     plain = sorted(stages.stage_pairs(ev, hot_rows=10**9).collect())
     salted = sorted(stages.stage_pairs(ev, hot_rows=2).collect())
     assert plain == salted and len(plain) > 0
+
+
+def test_route_positions_follow_route_order(spark, small_dir):
+    from floorflow.operators.routing import with_stage_position
+
+    route = spark.read.parquet(f"{small_dir}/route_stages.parquet")
+    derived = with_stage_position(route.drop("stage_position")).select("seq", "stage", "stage_position")
+    assert sorted(derived.collect()) == sorted(route.select("seq", "stage", "stage_position").collect())
