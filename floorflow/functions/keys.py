@@ -1,4 +1,4 @@
-"""Key folding: compare texts the way the plant's original store collation did."""
+"""Key folding: compare texts the way a case-insensitive, padding-blind store collation does."""
 
 from __future__ import annotations
 
