@@ -48,8 +48,28 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named folder under the shared checkpoint folder."""
-    return f"{shared_dir(spark)}/floorflow-{purpose}-{uuid.uuid4().hex[:12]}"
+    """A path for new files under the shared checkpoint folder, removed when the application ends.
+
+    The path itself doesn't exist yet; the folder above it is made here and is this
+    run's own.
+    """
+    jvm = spark.sparkContext._jvm
+    parent = jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark)}/floorflow-{purpose}-{uuid.uuid4().hex[:12]}")
+    files = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(parent)
+    files.deleteOnExit(parent)
+    return f"{parent.toString()}/{purpose}"
+
+
+def work_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a Parquet table of this run and read it back.
+
+    Cuts the lineage as a checkpoint does, but compressed and by column, for wide rows
+    of which later steps read some columns.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
