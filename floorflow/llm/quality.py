@@ -22,6 +22,8 @@ FEATURE_BITS = 18
 #: At most so many labelled documents are learned from, those with the least id hashes.
 MAX_TRAINING_ROWS = 12_000
 EPOCHS = 2
+#: Documents with at least this score count as good.
+GOOD_QUALITY = 0.3
 STEP, SMOOTHING, L1, L2 = 0.5, 1.0, 0.02, 0.1
 
 

@@ -6,11 +6,33 @@ Every function takes ``(spark, data_dir)`` and covers whole tables and whole tex
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from floorflow.llm.near_duplicates import near_duplicate_groups
+from floorflow.llm.packing import pack_pieces, token_pieces
+from floorflow.llm.quality import GOOD_QUALITY, score_quality, train_quality
 from floorflow.sources.tables import read_table
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document and whether the document is kept."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens, with a checksum of each piece's ids."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labels.
+
+    Documents whose id has a CRC-32 divisible by 5 are held out, so that the scores can
+    be measured on them.
+    """
+    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    weights = train_quality(documents, labels.where(~held_out))
+    scores = score_quality(documents, weights)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))

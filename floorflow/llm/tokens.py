@@ -1,9 +1,12 @@
 """Fast encoding of whole text columns with a vocabulary that drops white space.
 
-Such a tokenizer encodes each blank-separated word by itself, so a word needs encoding
-only once.  Words are recognised by their hashes; new ones go to the tokenizers library
-together, and a bounded memory of earlier ones is kept for as long as a Python worker
-lives.
+Such a tokenizer encodes each blank-separated word by itself, and apart from the
+punctuation around it, so a word needs encoding only once.  Words are recognised by
+their hashes; new ones go to the tokenizers library together, and a bounded memory of
+earlier ones is kept for as long as a Python worker lives.
+
+This holds for vocabularies that lower-case texts, drop white space and split letters
+from punctuation except in endings such as ``'s``; ``word_bpe_49k.json`` is one.
 """
 
 from __future__ import annotations
@@ -22,6 +25,13 @@ from floorflow.llm import words
 MAX_KNOWN_WORDS = 1_500_000
 PIECE_BYTES = 4 << 20
 
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+_MARK = words.WORDS_AND_MARKS == 2
+_MARK[:0x21] = _MARK[0x7F] = False
+_MARK_BEFORE_LETTER = _MARK.copy()
+_MARK_BEFORE_LETTER[ord("'")] = False
+
 _encoders: dict[int, WordEncoder] = {}
 
 
@@ -36,14 +46,28 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def _separate_marks(data: np.ndarray) -> np.ndarray:
+    """Byte classes that part letters from punctuation wherever the tokenizer always does.
+
+    The apostrophe stays with the letters after it.  Letters are those of ASCII and, in
+    front of punctuation, also accented ones of two bytes that begin with 0xC3.
+    """
+    after_letter = _LETTER[data[:-1]]
+    accented = (data[:-2] == 0xC3) & (data[1:-1] != 0x97) & (data[1:-1] != 0xB7)
+    after_letter[1:] |= accented
+    cut = np.zeros(len(data), np.uint8)
+    cut[1:] = (after_letter & _MARK[data[1:]]) | (_MARK_BEFORE_LETTER[data[:-1]] & _LETTER[data[1:]])
+    return (1 + (np.cumsum(cut, dtype=np.uint8) & 1)) * words.BLANK_SEPARATED[data]
+
+
 class WordEncoder:
     """Token ids of texts, word by word."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.between, self.between_id = next(
-            (t.content, i) for i, t in sorted(self.tokenizer.get_added_tokens_decoder().items()) if t.special
-        )
+        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.special = [t.encode() for t in special]
+        self.between, self.between_id = next(iter(special.items()))
         self._forget()
 
     def _forget(self) -> None:
@@ -71,9 +95,17 @@ class WordEncoder:
         self.sizes = np.insert(self.sizes, where, sizes)
         self.ids = np.concatenate([self.ids, ids])
 
+    def _pieces(self, column: pa.Array) -> Iterator[words.Piece]:
+        for piece in words.pieces(column, _separate_marks, size=PIECE_BYTES):
+            text = piece.bytes.tobytes()
+            if any(t in text for t in self.special):  # these must stay whole and in their case
+                found = words.hash_words(piece.bytes, piece.row_bytes, words.BLANK_SEPARATED, words.EXACT)
+                piece = words.Piece(*piece[:3], *found)
+            yield piece
+
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each piece of a text column: its first row, all ids, and the rows' offsets in them."""
-        for piece in words.pieces(column, values=words.EXACT, size=PIECE_BYTES):
+        for piece in self._pieces(column):
             hashes, first, back = np.unique(piece.hashes, return_index=True, return_inverse=True)
             new = ~np.isin(hashes, self.known, assume_unique=True)
             if len(self.known) + new.sum() > MAX_KNOWN_WORDS:

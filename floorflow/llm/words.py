@@ -9,7 +9,7 @@ task; a longer document forms a piece of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -86,16 +86,17 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hash_words(
-    data: np.ndarray, bounds: np.ndarray, classes: np.ndarray, values: np.ndarray = CASELESS
+    data: np.ndarray, bounds: np.ndarray, classes: np.ndarray | Callable, values: np.ndarray = CASELESS
 ) -> tuple[np.ndarray, ...]:
     """Hashes, starts, ends and per-row first indexes of the words in ``data``.
 
     ``bounds`` holds the start of each row and the end; no word crosses them.
+    ``classes`` has the class of each byte value, or gives that of each byte of a buffer.
     """
     n = len(data)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(bounds), np.int64)
-    kind = classes[data]
+    kind = classes(data) if callable(classes) else classes[data]
     edge = np.empty(n + 1, bool)
     edge[0] = edge[n] = True
     np.not_equal(kind[1:], kind[:-1], out=edge[1:n])
@@ -113,7 +114,7 @@ def hash_words(
 
 def pieces(
     column: pa.Array,
-    classes: np.ndarray = BLANK_SEPARATED,
+    classes: np.ndarray | Callable = BLANK_SEPARATED,
     values: np.ndarray = CASELESS,
     size: int = PIECE_BYTES,
 ) -> Iterator[Piece]:
