@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from floorflow.llm.near_duplicates import near_duplicate_groups
 from floorflow.llm.packing import pack_pieces, token_pieces
 from floorflow.llm.quality import GOOD_QUALITY, score_quality, train_quality
-from floorflow.sources.tables import read_table
+from floorflow.llm.token_store import read_documents, write_store
+from floorflow.sources.tables import new_work_dir, read_table
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +37,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = train_quality(documents, labels.where(~held_out))
     scores = score_quality(documents, weights)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to a token store and look each of them up again."""
+    documents = read_table(spark, data_dir, "documents")
+    path = new_work_dir(spark, "tokens")
+    write_store(documents, path)
+    found = read_documents(spark, path, documents)
+    return found.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
