@@ -10,7 +10,9 @@ can split the join where one node has very many links.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -52,3 +54,27 @@ def connected_components(links: DataFrame) -> DataFrame:
         before, after = after, _state(links)
     centres = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(centres)
+
+
+def linked_in_buckets(members: DataFrame, items: DataFrame, similar: Callable[[str, str], Column]) -> DataFrame:
+    """Components of the items that share a bucket and are similar: ``node, component``.
+
+    ``members`` has ``bucket, node`` without repeats, ``items`` has ``node`` and what
+    ``similar`` compares, given the names of two rows.  Every bucket member is compared
+    with the least one first.  Only buckets that are then still in several components
+    compare these with each other, inside a join that puts out nothing but links.
+    """
+    buckets = members.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("last")).where("least < last").drop("last").checkpoint()
+    members = members.join(buckets, "bucket").checkpoint()
+    items = items.join(members.select("node").distinct(), "node", "left_semi").checkpoint()
+    pairs = members.where("node != least").select("node", "least").distinct()
+    pairs = pairs.join(items.alias("one"), "node").join(items.alias("other"), F.col("least") == F.col("other.node"))
+    links = pairs.where(similar("one", "other")).select(F.col("least").alias("a"), F.col("one.node").alias("b")).checkpoint()
+    groups = connected_components(links)
+    placed = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component")).checkpoint()
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
+    rest = placed.join(mixed, "bucket", "left_semi").join(items, "node")
+    apart = (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.component") < F.col("other.component"))
+    more = rest.alias("one").join(rest.alias("other"), apart & similar("one", "other"))
+    more = more.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).checkpoint()
+    return groups if more.isEmpty() else connected_components(links.union(more))

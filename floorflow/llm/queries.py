@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorflow.llm.lines import without_repeated_lines
 from floorflow.llm.near_duplicates import near_duplicate_groups
 from floorflow.llm.packing import pack_pieces, token_pieces
 from floorflow.llm.quality import GOOD_QUALITY, score_quality, train_quality
@@ -46,3 +47,9 @@ def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     write_store(documents, path)
     found = read_documents(spark, path, documents)
     return found.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that occur earlier in the corpus, exactly or nearly."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return without_repeated_lines(documents)
