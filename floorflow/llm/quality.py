@@ -122,19 +122,19 @@ def train_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc
     return weights
 
 
-def score_quality(documents: DataFrame, weights: np.ndarray, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_quality(
+    documents: DataFrame, weights: np.ndarray, id_column: str = "doc_id", text_column: str = "text", keep: bool = False
+) -> DataFrame:
     """The chance that each text is good: ``id_column, score``, one row per input row.
 
-    A null, empty or blank text has no features and gets the chance of the bias alone.
+    With ``keep``, all columns of ``documents`` are returned with the score instead.  A
+    null, empty or blank text has no features and gets the chance of the bias alone.
     """
     shared = documents.sparkSession.sparkContext.broadcast(weights)
 
-    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in words.pieces(batch.column(1), words.WORDS_AND_MARKS):
-                totals = np.array([shared.value[index] @ value for index, value in _features(piece)])
-                chance = 1 / (1 + np.exp(-totals - shared.value[-1]))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(piece.first_row, piece.rows), pa.array(chance)], ["id", "score"])
+    def scores(text: pa.Array) -> pa.Array:
+        totals = [shared.value[index] @ value for piece in words.pieces(text, words.WORDS_AND_MARKS) for index, value in _features(piece)]
+        return pa.array(1 / (1 + np.exp(-np.array(totals, np.float64) - shared.value[-1])))
 
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return texts.mapInArrow(scores, "id long, score double").withColumnRenamed("id", id_column)
+    scored = documents.withColumn("score", F.arrow_udf(scores, "double")(text_column))
+    return scored if keep else scored.select(id_column, "score")

@@ -8,6 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorflow.llm.decontamination import find_leaks
+from floorflow.llm.language_model import score_against_wanted
+from floorflow.llm.licences import find_licences
 from floorflow.llm.lines import without_repeated_lines
 from floorflow.llm.near_duplicates import near_duplicate_groups
 from floorflow.llm.packing import pack_pieces, token_pieces
@@ -53,3 +56,19 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that occur earlier in the corpus, exactly or nearly."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return without_repeated_lines(documents)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, also with other numbers and names."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document resembles those labelled as good and not toxic."""
+    wanted = read_table(spark, data_dir, "labels").where("quality = 1 and toxic = 0")
+    return score_against_wanted(read_table(spark, data_dir, "documents"), wanted)
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All licence notices in documents with their families."""
+    return find_licences(read_table(spark, data_dir, "documents"))
