@@ -7,8 +7,9 @@ linked only if its full shingle sets are similar enough.
 
 Large groups never produce all their pairs.  Each member of a band bucket is first
 compared with the bucket's least document.  Connected components of those links settle
-most buckets; pairs are listed only between different components of one bucket, after
-a filter on one bit per minimum.
+most buckets.  Where a bucket still has several components, documents of different ones
+are compared inside the join, which puts out only true links: first by the sizes of their
+sets and four bits of each minimum, and then in full in the first band they share.
 """
 
 from __future__ import annotations
@@ -17,20 +18,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorflow.llm import words
 from floorflow.llm.components import connected_components
+from floorflow.sources.tables import work_table
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS = 32
 BAND_ROWS = 4
-#: Of the 128 bits of two signatures, a pair at the least similarity agrees on 112 on
-#: average with a deviation of 3.7; pairs below this many are not compared in full.
-LEAST_EQUAL_BITS = 90
+#: A pair at the least similarity agrees in four bits of 98 of the 128 minima on average,
+#: with a deviation of 4.8; pairs with fewer than this many are not compared in full.
+LEAST_EQUAL_MINIMA = 76
 
+MARKS = [f"marks_{k}" for k in range(BANDS * BAND_ROWS // 16)]
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 1 << 62, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _random.integers(1, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64)
@@ -58,7 +61,7 @@ def _row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bits = np.uint64(1) << np.arange(64, dtype=np.uint64)
+    places = np.uint64(4) * np.arange(16, dtype=np.uint64)
     for batch in batches:
         for piece in words.pieces(batch.column(1)):
             shingles, offsets = _shingle_sets(piece)
@@ -71,9 +74,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = np.zeros((len(filled), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for k in range(BAND_ROWS):
                 keys = words.mix(keys * np.uint64(0xC6A4A7935BD1E995) + minima[:, k::BAND_ROWS])
-            flags = (minima & np.uint64(1)) * np.tile(bits, 2)
-            sketches = np.zeros((2, piece.rows), np.uint64)
-            sketches[0, filled], sketches[1, filled] = flags[:, :64].sum(axis=1), flags[:, 64:].sum(axis=1)
+            marks = np.zeros((piece.rows, len(MARKS)), np.uint64)
+            marks[filled] = ((minima & np.uint64(15)).reshape(len(filled), -1, 16) << places).sum(axis=2, dtype=np.uint64)
             per_row = np.zeros(piece.rows + 1, np.int32)
             per_row[1 + filled] = BANDS
             signed = lambda x: pa.array(np.ascontiguousarray(x).view(np.int64))
@@ -83,11 +85,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(np.diff(offsets)),
                     signed(_row_sums(words.mix(shingles), offsets)),
                     signed(_row_sums(words.mix(shingles ^ _SHIFTS[0]), offsets)),
-                    signed(sketches[0]),
-                    signed(sketches[1]),
+                    *(signed(m) for m in marks.T),
                     pa.ListArray.from_arrays(pa.array(np.cumsum(per_row, dtype=np.int32)), signed(keys.ravel())),
                 ],
-                ["id", "n_shingles", "set_a", "set_b", "sketch_a", "sketch_b", "bands"],
+                ["id", "n_shingles", "set_a", "set_b", *MARKS, "bands"],
             )
 
 
@@ -99,15 +100,22 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(piece.first_row, piece.rows), lists], ["id", "shingles"])
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = texts.join(wanted, "id", "left_semi").select("id", "text").mapInArrow(_sets, "id long, shingles array<long>")
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"
-    )
-    shared = both.select("a", "b", (F.size("of_a") + F.size("of_b")).alias("total"), F.size(F.array_intersect("of_a", "of_b")).alias("common"))
-    return shared.where(F.lit(100) * F.col("common") >= F.lit(SIMILARITY_PERCENT) * (F.col("total") - F.col("common"))).select("a", "b")
+def _similar(one: str, other: str) -> Column:
+    """Whether two full shingle sets are similar enough."""
+    common = F.size(F.array_intersect(one, other))
+    return F.lit(100) * common >= F.lit(SIMILARITY_PERCENT) * (F.size(one) + F.size(other) - common)
+
+
+def _may_be_similar(one: str, other: str) -> Column:
+    """Whether set sizes and marks leave two documents a chance of being similar enough."""
+    sizes = F.expr(f"100 * least({one}.n_shingles, {other}.n_shingles) >= {SIMILARITY_PERCENT} * greatest({one}.n_shingles, {other}.n_shingles)")
+    unequal = F.lit(0)
+    for mark in MARKS:
+        apart = F.col(f"{one}.{mark}").bitwiseXOR(F.col(f"{other}.{mark}"))
+        apart = apart.bitwiseOR(F.shiftrightunsigned(apart, 2))
+        apart = apart.bitwiseOR(F.shiftrightunsigned(apart, 1))
+        unequal += F.bit_count(apart.bitwiseAND(F.lit(0x1111111111111111)))
+    return sizes & (unequal <= BANDS * BAND_ROWS - LEAST_EQUAL_MINIMA)
 
 
 def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -127,12 +135,12 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = texts.mapInArrow(
         _signatures,
-        "id long, n_shingles long, set_a long, set_b long, sketch_a long, sketch_b long, bands array<long>",
+        f"id long, n_shingles long, set_a long, set_b long, {', '.join(f'{m} long' for m in MARKS)}, bands array<long>",
     ).checkpoint()
     classes = (
         signed.where("n_shingles > 0 and id is not null")
         .groupBy("set_a", "set_b")
-        .agg(F.min(F.struct("id", "sketch_a", "sketch_b", "bands")).alias("first"))
+        .agg(F.min(F.struct("id", "n_shingles", *MARKS, "bands")).alias("first"))
         .select("set_a", "set_b", "first.*")
         .checkpoint()
     )
@@ -140,8 +148,14 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     banded = classes.select(F.explode("bands").alias("band"), F.col("id").alias("a"))
     buckets = banded.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last").drop("last").checkpoint()
     members = banded.join(buckets, "band").checkpoint()
-    tried = members.where("a != b").select("a", "b").distinct().checkpoint()
-    links = _confirmed(tried, texts).checkpoint()
+    tried = members.where("a != b").select("a", "b").distinct()
+    compared = members.select(F.col("a").alias("id")).distinct()
+    sets = texts.join(compared, "id", "left_semi").select("id", "text").mapInArrow(_sets, "id long, shingles array<long>")
+    sets = work_table(sets, "shingles")
+    pairs = tried.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a").join(
+        sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"
+    )
+    links = pairs.where(_similar("of_a", "of_b")).select("a", "b").checkpoint()
 
     groups = connected_components(links).checkpoint()
     open_members = (
@@ -150,21 +164,16 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
         .checkpoint()
     )
     unsettled = open_members.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
-    sketched = (
+    marked = (
         open_members.join(unsettled, "band", "left_semi")
-        .join(classes.select(F.col("id").alias("a"), "sketch_a", "sketch_b"), "a")
-        .checkpoint()
-    )
-    left, right = sketched.alias("l"), sketched.alias("r")
-    differing = F.expr("bit_count(l.sketch_a ^ r.sketch_a) + bit_count(l.sketch_b ^ r.sketch_b)")
-    across = (
-        left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.component") > F.col("r.component")) & (differing <= 128 - LEAST_EQUAL_BITS))
-        .select(F.col("l.a").alias("a"), F.col("r.a").alias("b"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
-        .checkpoint()
+        .join(classes.select(F.col("id").alias("a"), "n_shingles", *MARKS, "bands"), "a")
+        .join(sets.withColumnRenamed("id", "a"), "a")
     )
-    more = _confirmed(across, texts).checkpoint()
+    apart = (F.col("l.band") == F.col("r.band")) & (F.col("l.component") > F.col("r.component"))
+    first_shared = F.element_at(F.array_intersect("l.bands", "r.bands"), 1) == F.col("l.band")
+    similar = _may_be_similar("l", "r") & first_shared & _similar("l.shingles", "r.shingles")
+    across = marked.alias("l").join(marked.alias("r"), apart & similar)
+    more = across.select(F.col("l.a").alias("a"), F.col("r.a").alias("b")).checkpoint()
     if not more.isEmpty():
         groups = connected_components(links.union(more)).checkpoint()
 
