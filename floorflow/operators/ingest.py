@@ -86,8 +86,11 @@ def spread(messages: DataFrame) -> DataFrame:
 def parse_payloads(messages: DataFrame) -> DataFrame:
     """Adds ``body_text`` and ``_v``, the body parsed as a VARIANT (NULL when not JSON).
 
-    Text after the first complete JSON value is ignored.
+    Text after the first complete JSON value is ignored, and of a repeated key the last
+    value counts.  The session option that allows repeated keys is read when the query
+    runs, so it is set here and stays on.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spread(messages).withColumn("body_text", payload_text(F.col("body"))).withColumn(
         "_v", F.try_parse_json(F.col("body_text"))
     )

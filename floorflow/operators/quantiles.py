@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorflow.functions import minute_index
+from floorflow.operators.stages import minute_counts
 
 _HIST_SCHEMA = "stage string, event_year int, event_month int, d long, n long"
 
@@ -26,28 +26,8 @@ SMALL_GROUP_COMBINATIONS = 256
 
 def pair_minute_histogram(events: DataFrame) -> DataFrame:
     """Number of pairs per (stage, start's year and month, pair minutes)."""
-    ev = events.where(F.col("status").isin(0, 1)).select(
-        "lot_id",
-        "stage",
-        F.when(F.col("status") == 0, F.col("event_year")).alias("event_year"),
-        F.when(F.col("status") == 0, F.col("event_month")).alias("event_month"),
-        minute_index(F.col("event_ts")).alias("_m"),
-        (F.date_part(F.lit("SECOND"), F.col("event_ts")) * F.lit(1_000_000)).cast("long").alias("_us"),
-        (F.col("status") == 0).cast("long").alias("_s"),
-        (F.col("status") == 1).cast("long").alias("_e"),
-    )
-    per_time = (
-        ev.repartition("lot_id", "stage", "_m")
-        .groupBy("lot_id", "stage", "_m", "_us", "event_year", "event_month")
-        .agg(F.sum("_s").alias("_ns"), F.sum("_e").alias("_ne"))
-    )
-    later = Window.partitionBy("lot_id", "stage", "_m").orderBy("_us").rangeBetween(1, Window.unboundedFollowing)
-    per_time = per_time.withColumn("_later_same", F.coalesce(F.sum("_ne").over(later), F.lit(0)))
-    per_minute = per_time.groupBy("lot_id", "stage", "_m", "event_year", "event_month").agg(
-        F.sum("_ns").alias("_ns"),
-        F.sum("_ne").alias("_ne"),
-        F.sum(F.col("_ns") * F.col("_later_same")).alias("_same"),
-    )
+    per_minute = minute_counts(events, ["event_year", "event_month"]).withColumnRenamed("_same_pairs", "_same")
+
     # Defined here so that it is shipped to the Python workers by value.
     def _histogram(pdf: pd.DataFrame) -> pd.DataFrame:
         """Pair-minute histogram of one (lot, stage): counts of pairs per minute difference d."""

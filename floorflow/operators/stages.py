@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from floorflow.functions import fold_key, int_div, minute_index, minutes_between
 from floorflow.schema import BUCKET, CALENDAR
@@ -151,73 +152,72 @@ def _micro_of_minute(ts: Column) -> Column:
     return (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
 
 
-def pair_totals(events: DataFrame, start_attrs: Sequence[str] = ()) -> DataFrame:
-    """Number of pairs and sum of their minutes per (lot_id, stage, start attributes).
-
-    ``start_attrs`` are columns of the start event that the caller groups by
-    later (its bucket columns, its worker).  Equivalent to aggregating
-    :func:`stage_pairs`, without emitting a row per pair:
-
-    * an end in a later minute than the start is always strictly later and adds
-      ``m(end) - m(start)`` minutes;
-    * an end in the same minute adds a pair only when its time is strictly later,
-      and adds 0 minutes.
+def minute_counts(events: DataFrame, start_attrs: Sequence[str] = ()) -> DataFrame:
+    """Starts, ends and same-minute pairs per (lot_id, stage, minute, start attributes).
 
-    Events are shuffled once on (lot, stage, minute), so a hot lot spreads over
-    its minutes; per-minute counts are then shuffled on (lot, stage), where a
-    group holds at most one row per distinct minute and start attribute set.
+    Columns ``_m`` (minute), ``_ns``, ``_ne`` and ``_same_pairs``: pairs whose end is
+    strictly later within the start's minute.  Events are shuffled once on (lot, stage,
+    minute), so a hot lot spreads over its minutes.  End rows have null attributes.
     """
     attrs = list(start_attrs)
     ev = events.where(F.col("status").isin(0, 1)).select(
         "lot_id",
         "stage",
-        *attrs,
+        *[F.when(F.col("status") == 0, F.col(a)).alias(a) for a in attrs],
         minute_index(F.col("event_ts")).alias("_m"),
         _micro_of_minute(F.col("event_ts")).alias("_us"),
         (F.col("status") == 0).cast("long").alias("_s"),
         (F.col("status") == 1).cast("long").alias("_e"),
     )
-    # The start attributes of an end row are irrelevant; blank them so that
-    # ends collapse into one row per distinct time.
-    ev = ev.select(
-        "lot_id",
-        "stage",
-        *[F.when(F.col("_s") == 1, F.col(a)).alias(a) for a in attrs],
-        "_m",
-        "_us",
-        "_s",
-        "_e",
-    )
     per_time = (
         ev.repartition("lot_id", "stage", "_m")
         .groupBy("lot_id", "stage", "_m", "_us", *attrs)
         .agg(F.sum("_s").alias("_ns"), F.sum("_e").alias("_ne"))
     )
-    later_same_minute = Window.partitionBy("lot_id", "stage", "_m").orderBy("_us").rangeBetween(
-        1, Window.unboundedFollowing
-    )
-    per_time = per_time.withColumn(
-        "_later_same", F.coalesce(F.sum("_ne").over(later_same_minute), F.lit(0))
-    )
-    per_minute = per_time.groupBy("lot_id", "stage", "_m", *attrs).agg(
+    later = _later(Window.partitionBy("lot_id", "stage", "_m"), "_us")
+    per_time = per_time.withColumn("_later_same", F.coalesce(F.sum("_ne").over(later), F.lit(0)))
+    return per_time.groupBy("lot_id", "stage", "_m", *attrs).agg(
         F.sum("_ns").alias("_ns"),
         F.sum(F.col("_ns") * F.col("_later_same")).alias("_same_pairs"),
         F.sum("_ne").alias("_ne"),
     )
-    later_minutes = Window.partitionBy("lot_id", "stage").orderBy("_m").rangeBetween(
-        1, Window.unboundedFollowing
-    )
-    per_minute = per_minute.withColumns(
+
+
+def _later(group: WindowSpec, time: str) -> WindowSpec:
+    """All rows of a group later than the current one, as a running frame.
+
+    In descending order those rows come first, so their sum is carried along instead of
+    being taken anew for every row.
+    """
+    return group.orderBy(F.desc(time)).rangeBetween(Window.unboundedPreceding, -1)
+
+
+def pair_totals(events: DataFrame, start_attrs: Sequence[str] = ()) -> DataFrame:
+    """Number of pairs and sum of their minutes per (lot_id, stage, start attributes).
+
+    ``start_attrs`` are columns of the start event that the caller groups by
+    later (its bucket columns, its worker).  Equivalent to aggregating
+    :func:`stage_pairs`, without emitting a row per pair:
+
+    * an end in a later minute than the start is always strictly later and adds
+      ``m(end) - m(start)`` minutes;
+    * an end in the same minute adds a pair only when its time is strictly later,
+      and adds 0 minutes.
+
+    Per-minute counts are shuffled on (lot, stage), where a group holds at most one row
+    per distinct minute and start attribute set and is passed over once.
+    """
+    later = _later(Window.partitionBy("lot_id", "stage"), "_m")
+    per_minute = minute_counts(events, start_attrs).withColumns(
         {
-            "_later_e": F.coalesce(F.sum("_ne").over(later_minutes), F.lit(0)),
-            "_later_em": F.coalesce(F.sum(F.col("_ne") * F.col("_m")).over(later_minutes), F.lit(0)),
+            "_later_e": F.coalesce(F.sum("_ne").over(later), F.lit(0)),
+            "_later_em": F.coalesce(F.sum(F.col("_ne") * F.col("_m")).over(later), F.lit(0)),
         }
     )
-    starts_only = per_minute.where(F.col("_ns") > 0)
-    return starts_only.select(
+    return per_minute.where(F.col("_ns") > 0).select(
         "lot_id",
         "stage",
-        *attrs,
+        *start_attrs,
         (F.col("_same_pairs") + F.col("_ns") * F.col("_later_e")).alias("pairs"),
         (F.col("_ns") * (F.col("_later_em") - F.col("_later_e") * F.col("_m"))).alias("pair_minutes"),
     )

@@ -13,7 +13,8 @@ from floorflow.functions import fold_key
 from floorflow.operators import cycles as cyc
 from floorflow.operators import maintain, ordering, quality, quantiles, reports, routing, stages, wip
 from floorflow.schema import EVENT_COLUMNS
-from floorflow.sources.tables import read_table
+from floorflow.sources import store as st
+from floorflow.sources.tables import cut_lineage, new_work_dir, read_table
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,24 +180,32 @@ def plan_vs_actual_stage_minutes(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def upsert_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored hourly throughput after upserting a recompute from the log."""
-    return maintain.upsert_throughput(
-        read_table(spark, data_dir, "legacy_throughput"), stages.stage_throughput(_events(spark, data_dir))
-    )
+    """Upsert a recompute from the log into the stored hourly throughput; the table afterwards."""
+    store = new_work_dir(spark, "throughput")
+    st.init_store(spark, store, throughput=read_table(spark, data_dir, "legacy_throughput"))
+    stored = st.read_summary(spark, store, st.THROUGHPUT_DIR)
+    merged = maintain.upsert_throughput(stored, stages.stage_throughput(_events(spark, data_dir)))
+    st.overwrite_dates(cut_lineage(merged), store, st.THROUGHPUT_DIR)
+    return st.read_summary(spark, store, st.THROUGHPUT_DIR)
 
 
 def upsert_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored hourly durations after upserting a recompute from the log."""
-    return maintain.upsert_duration(
-        read_table(spark, data_dir, "legacy_duration"), stages.stage_duration(_events(spark, data_dir))
-    )
+    """Upsert a recompute from the log into the stored hourly durations; the table afterwards."""
+    store = new_work_dir(spark, "duration")
+    st.init_store(spark, store, duration=read_table(spark, data_dir, "legacy_duration"))
+    stored = st.read_summary(spark, store, st.DURATION_DIR)
+    merged = maintain.upsert_duration(stored, stages.stage_duration(_events(spark, data_dir)))
+    st.overwrite_dates(cut_lineage(merged), store, st.DURATION_DIR)
+    return st.read_summary(spark, store, st.DURATION_DIR)
 
 
 def append_new_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored cycles after inserting the cycles of unrecorded lots."""
-    return maintain.append_new_cycles(
-        read_table(spark, data_dir, "recorded_cycles"), cyc.lot_cycles(_events(spark, data_dir))
-    )
+    """Append the cycles of unrecorded lots to the stored cycles; the table afterwards."""
+    store = new_work_dir(spark, "cycles")
+    st.init_store(spark, store, cycles=read_table(spark, data_dir, "recorded_cycles"))
+    recorded = st.read_summary(spark, store, st.CYCLES_DIR)
+    st.append_cycles(cut_lineage(maintain.new_cycles(recorded, cyc.lot_cycles(_events(spark, data_dir)))), store)
+    return st.read_summary(spark, store, st.CYCLES_DIR)
 
 
 def monthly_stage_average(

@@ -39,22 +39,23 @@ def init_store(
     cycles: DataFrame | None = None,
     throughput: DataFrame | None = None,
     duration: DataFrame | None = None,
+    reset: bool = False,
 ) -> None:
-    """Creates the store's tables, seeded with existing summaries when given, else empty."""
+    """Creates the store's tables, seeded with existing summaries when given, else empty.
+
+    Tables that exist are left as they are, unless ``reset`` asks for new ones.
+    """
+    mode = "overwrite" if reset else "ignore"
     empty_log = spark.createDataFrame([], EVENT_LOG).withColumn("ingest_batch", F.lit(None).cast("long"))
-    empty_log.write.mode("overwrite").partitionBy("ingest_batch", "event_date").parquet(f"{store}/{EVENT_LOG_DIR}")
+    empty_log.write.mode(mode).partitionBy("ingest_batch", "event_date").parquet(f"{store}/{EVENT_LOG_DIR}")
     c = cycles if cycles is not None else spark.createDataFrame([], LOT_CYCLES)
-    c.select(*[F.col(f.name).cast(f.dataType) for f in LOT_CYCLES.fields]).write.mode("overwrite").parquet(
+    c.select(*[F.col(f.name).cast(f.dataType) for f in LOT_CYCLES.fields]).write.mode(mode).parquet(
         f"{store}/{CYCLES_DIR}"
     )
     t = throughput if throughput is not None else spark.createDataFrame([], STAGE_THROUGHPUT)
-    t.select(*[F.col(f.name).cast(f.dataType) for f in STAGE_THROUGHPUT.fields]).write.mode(
-        "overwrite"
-    ).partitionBy("event_date").parquet(f"{store}/{THROUGHPUT_DIR}")
+    t.select(*[F.col(f.name).cast(f.dataType) for f in STAGE_THROUGHPUT.fields]).write.mode(mode).partitionBy("event_date").parquet(f"{store}/{THROUGHPUT_DIR}")
     d = duration if duration is not None else spark.createDataFrame([], STAGE_DURATION)
-    d.select(*[F.col(f.name).cast(f.dataType) for f in STAGE_DURATION.fields]).write.mode(
-        "overwrite"
-    ).partitionBy("event_date").parquet(f"{store}/{DURATION_DIR}")
+    d.select(*[F.col(f.name).cast(f.dataType) for f in STAGE_DURATION.fields]).write.mode(mode).partitionBy("event_date").parquet(f"{store}/{DURATION_DIR}")
 
 
 def read_appended(spark: SparkSession, store: str) -> DataFrame:
