@@ -185,7 +185,7 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
         .select(
             F.col("id").alias(id_column),
             "n_shingles",
-            F.when(F.col("n_shingles") > 0, F.coalesce("component", "id")).otherwise(F.col("id")).alias("component_id"),
+            F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"),
         )
         .withColumn("kept", F.coalesce(F.col("component_id") == F.col(id_column), F.lit(True)))
     )
