@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorflow.llm.components import linked_in_buckets
+from floorflow.sources.tables import work_table
 
 #: Shorter lines repeat by chance and always stay.
 LEAST_WORDS = 5
@@ -53,7 +54,7 @@ def _lane_sums(hashes: Column, shift: int, ones: Column) -> Column:
 
 
 def _word_hashes(line: Column) -> Column:
-    return F.transform(F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), ""), lambda w: F.xxhash64(w))
+    return F.transform(F.array_remove(F.split(F.lower(line), r"[\s!-/:-@\[-`{-~]+"), ""), lambda w: F.xxhash64(w))
 
 
 def _letters(hashes: Column) -> Column:
@@ -84,15 +85,14 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     split = F.transform(F.split(text_column, "\n"), _word_hashes)
     rows = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.posexplode(split).alias("line", "hashes"))
     rows = rows.where(F.size("hashes") >= LEAST_WORDS)
-    lines = rows.select("id", "text_hash", "line", F.xxhash64("hashes").alias("node"), simhash(F.col("hashes")).alias("sketch")).checkpoint()
+    lines = rows.select("id", "text_hash", "line", F.xxhash64("hashes").alias("node"), simhash(F.col("hashes")).alias("sketch"), _letters(F.col("hashes")).alias("letters"))
+    lines = work_table(lines, "lines")
 
     distinct = lines.groupBy("node").agg(F.min("sketch").alias("sketch"))
     members = distinct.select(F.explode(_blocks("sketch")).alias("bucket"), "node")
     shared = members.groupBy("bucket").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y").select("bucket").checkpoint()
     members = members.join(shared, "bucket", "left_semi").checkpoint()
-    wanted = distinct.join(members.select("node").distinct(), "node", "left_semi")
-    texts = rows.select(F.xxhash64("hashes").alias("node"), "hashes").join(wanted, "node").dropDuplicates(["node"])
-    texts = texts.select("node", "sketch", _letters(F.col("hashes")).alias("letters"))
+    texts = lines.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("sketch").alias("sketch"), F.min("letters").alias("letters"))
     groups = linked_in_buckets(members, texts, _similar)
 
     grouped = lines.join(groups, "node", "left").select("id", "text_hash", "line", F.coalesce("component", "node").alias("component"))
