@@ -15,6 +15,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Members of a bucket that all others are compared with before any two are.
+PIVOTS = 3
+
 
 def _oriented(a: str, b: str) -> list:
     return [F.greatest(a, b).alias("high"), F.least(a, b).alias("low")]
@@ -56,25 +59,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(centres)
 
 
-def linked_in_buckets(members: DataFrame, items: DataFrame, similar: Callable[[str, str], Column]) -> DataFrame:
+def linked_in_buckets(
+    members: DataFrame, items: DataFrame, similar: Callable[[str, str], Column], first_shared: Callable[[str, str], Column]
+) -> DataFrame:
     """Components of the items that share a bucket and are similar: ``node, component``.
 
-    ``members`` has ``bucket, node`` without repeats, ``items`` has ``node`` and what
-    ``similar`` compares, given the names of two rows.  Every bucket member is compared
-    with the least one first.  Only buckets that are then still in several components
-    compare these with each other, inside a join that puts out nothing but links.
+    ``members`` has ``bucket, node`` without repeats, for buckets of at least two nodes.
+    ``items`` has ``node`` and what the two functions work on, given the names of two
+    rows: ``similar`` compares them, ``first_shared`` gives the first bucket of both.
+
+    Every member is compared with a few pivots of its bucket first.  Only buckets that
+    are then still in several components compare these with each other, each pair in one
+    bucket, inside a join that puts out nothing but links.
     """
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("last")).where("least < last").drop("last").checkpoint()
-    members = members.join(buckets, "bucket").checkpoint()
-    items = items.join(members.select("node").distinct(), "node", "left_semi").checkpoint()
-    pairs = members.where("node != least").select("node", "least").distinct()
-    pairs = pairs.join(items.alias("one"), "node").join(items.alias("other"), F.col("least") == F.col("other.node"))
-    links = pairs.where(similar("one", "other")).select(F.col("least").alias("a"), F.col("one.node").alias("b")).checkpoint()
-    groups = connected_components(links)
+    items = items.checkpoint()
+    by_hash = [F.min(F.struct(F.xxhash64("node", F.lit(k)), "node"))["node"] for k in range(PIVOTS)]
+    pivots = members.groupBy("bucket").agg(F.array_distinct(F.array(*by_hash)).alias("pivots"))
+    pairs = members.join(pivots, "bucket").select("node", F.explode("pivots").alias("pivot")).where("node != pivot")
+    pairs = pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+    pairs = pairs.join(items.alias("one"), F.col("a") == F.col("one.node")).join(items.alias("other"), F.col("b") == F.col("other.node"))
+    links = pairs.where(similar("one", "other")).select("a", "b").checkpoint()
+    groups = connected_components(links).checkpoint()
     placed = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component")).checkpoint()
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
     rest = placed.join(mixed, "bucket", "left_semi").join(items, "node")
     apart = (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.component") < F.col("other.component"))
+    apart &= first_shared("one", "other") == F.col("one.bucket")
     more = rest.alias("one").join(rest.alias("other"), apart & similar("one", "other"))
     more = more.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).checkpoint()
     return groups if more.isEmpty() else connected_components(links.union(more))

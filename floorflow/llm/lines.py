@@ -11,6 +11,7 @@ occurrence stays.  Everything is done with columns and joins.
 
 from __future__ import annotations
 
+import string
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -26,35 +27,28 @@ MOST_EDITS_PERCENT = 15
 MOST_DIFFERENT_BITS = 12
 SAMPLED_WORDS = 16
 BLOCK_BITS, BLOCKS = 15, 4
+SEPARATORS = string.punctuation + string.whitespace
 
 
-def simhash(hashes: Column) -> Column:
+def simhash(sample: str) -> Column:
     """The bits set in more than half of the sampled word hashes, 60 of them.
 
     Each of five sums counts twelve bits at once, in lanes of five bits.
     """
-    sample = F.slice(F.sort_array(F.array_distinct(hashes)), 1, SAMPLED_WORDS)
-    return F.transform(F.array(sample), _majority)[0]
-
-
-def _majority(sample: Column) -> Column:
     ones = F.lit(sum(1 << lane for lane in range(0, BLOCK_BITS * BLOCKS, 5)))
     # Lifts every count above half of the words to at least 16, the lane's highest bit.
     lift = (15 - F.floor(F.size(sample) / 2)) * ones
+    hashes = [F.coalesce(F.get(sample, F.lit(k)), F.lit(0)) for k in range(SAMPLED_WORDS)]
     found = F.lit(0).cast("long")
     for shift in range(5):
-        most = F.shiftrightunsigned(_lane_sums(sample, shift, ones) + lift, 4).bitwiseAND(ones)
-        found = found.bitwiseOR(F.shiftleft(most, shift))
+        counts = sum((F.shiftrightunsigned(h, shift).bitwiseAND(ones) for h in hashes), lift)
+        found = found.bitwiseOR(F.shiftleft(F.shiftrightunsigned(counts, 4).bitwiseAND(ones), shift))
     return found
 
 
-def _lane_sums(hashes: Column, shift: int, ones: Column) -> Column:
-    """How many hashes have each of the bits that ``ones`` selects after a shift."""
-    return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + F.shiftrightunsigned(h, shift).bitwiseAND(ones))
-
-
 def _word_hashes(line: Column) -> Column:
-    return F.transform(F.array_remove(F.split(F.lower(line), r"[\s!-/:-@\[-`{-~]+"), ""), lambda w: F.xxhash64(w))
+    words = F.split(F.translate(F.lower(line), SEPARATORS, " " * len(SEPARATORS)), " ")
+    return F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w))
 
 
 def _letters(hashes: Column) -> Column:
@@ -63,10 +57,16 @@ def _letters(hashes: Column) -> Column:
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
-def _blocks(sketch: str) -> Column:
+def _buckets(sketch: str) -> list[Column]:
     block = lambda k: F.shiftrightunsigned(sketch, k * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
     pairs = enumerate(combinations(range(BLOCKS), 2))
-    return F.array(*[F.lit(n << 2 * BLOCK_BITS) + F.shiftleft(block(a), BLOCK_BITS) + block(b) for n, (a, b) in pairs])
+    return [F.lit(n << 2 * BLOCK_BITS) + F.shiftleft(block(a), BLOCK_BITS) + block(b) for n, (a, b) in pairs]
+
+
+def _first_shared(one: str, other: str) -> Column:
+    """The first bucket that two lines have in common."""
+    pairs = zip(_buckets(f"{one}.sketch"), _buckets(f"{other}.sketch"))
+    return F.coalesce(*[F.when(a == b, a) for a, b in pairs])
 
 
 def _similar(one: str, other: str) -> Column:
@@ -82,18 +82,21 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     The first occurrence, by id and line number, is not among them.
     """
-    split = F.transform(F.split(text_column, "\n"), _word_hashes)
-    rows = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.posexplode(split).alias("line", "hashes"))
-    rows = rows.where(F.size("hashes") >= LEAST_WORDS)
-    lines = rows.select("id", "text_hash", "line", F.xxhash64("hashes").alias("node"), simhash(F.col("hashes")).alias("sketch"), _letters(F.col("hashes")).alias("letters"))
-    lines = work_table(lines, "lines")
+    split = F.transform(F.split(text_column, "\n"), lambda line: F.struct(line.alias("content"), _word_hashes(line).alias("hashes")))
+    rows = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.posexplode(split).alias("line", "of"))
+    rows = rows.where(F.size("of.hashes") >= LEAST_WORDS).select("id", "text_hash", "line", "of.*")
+    sample = F.slice(F.sort_array(F.array_distinct("hashes")), 1, SAMPLED_WORDS)
+    rows = rows.select("id", "text_hash", "line", "content", F.xxhash64("hashes").alias("node"), sample.alias("sample"))
+    lines = work_table(rows.withColumn("sketch", simhash("sample")).drop("sample"), "lines")
 
     distinct = lines.groupBy("node").agg(F.min("sketch").alias("sketch"))
-    members = distinct.select(F.explode(_blocks("sketch")).alias("bucket"), "node")
+    members = distinct.select(F.explode(F.array(*_buckets("sketch"))).alias("bucket"), "node")
     shared = members.groupBy("bucket").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y").select("bucket").checkpoint()
     members = members.join(shared, "bucket", "left_semi").checkpoint()
-    texts = lines.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("sketch").alias("sketch"), F.min("letters").alias("letters"))
-    groups = linked_in_buckets(members, texts, _similar)
+    alike = lines.select("node", "sketch", "content").join(members.select("node").distinct(), "node", "left_semi")
+    texts = alike.groupBy("node").agg(F.min("sketch").alias("sketch"), F.min("content").alias("content"))
+    texts = texts.select("node", "sketch", _letters(_word_hashes(F.col("content"))).alias("letters"))
+    groups = linked_in_buckets(members, texts, _similar, _first_shared)
 
     grouped = lines.join(groups, "node", "left").select("id", "text_hash", "line", F.coalesce("component", "node").alias("component"))
     first = grouped.groupBy("component").agg(F.min(F.struct("id", "text_hash", "line")).alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
