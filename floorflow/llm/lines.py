@@ -52,9 +52,9 @@ def _word_hashes(line: Column) -> Column:
 
 
 def _letters(hashes: Column) -> Column:
-    """One character for each word, so that edits of characters are edits of words."""
-    codes = F.transform(hashes, lambda h: F.hex(h.bitwiseAND(F.lit(0x3FFF)) + 0x4E00))
-    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+    """One of 1,024 two-byte characters for each word, so that edits of characters are edits of words."""
+    codes = F.transform(hashes, lambda h: F.hex(h.bitwiseAND(F.lit(0x3FF)) + 0x400))
+    return F.decode(F.unhex(F.concat(F.lit("0"), F.array_join(codes, "0"))), "UTF-16BE")
 
 
 def _buckets(sketch: str) -> list[Column]:
@@ -82,25 +82,25 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     The first occurrence, by id and line number, is not among them.
     """
-    split = F.transform(F.split(text_column, "\n"), lambda line: F.struct(line.alias("content"), _word_hashes(line).alias("hashes")))
-    rows = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.posexplode(split).alias("line", "of"))
-    rows = rows.where(F.size("of.hashes") >= LEAST_WORDS).select("id", "text_hash", "line", "of.*")
+    split = F.transform(F.split(text_column, "\n"), _word_hashes)
+    rows = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.posexplode(split).alias("line", "hashes"))
+    rows = rows.where(F.size("hashes") >= LEAST_WORDS)
     sample = F.slice(F.sort_array(F.array_distinct("hashes")), 1, SAMPLED_WORDS)
-    rows = rows.select("id", "text_hash", "line", "content", F.xxhash64("hashes").alias("node"), sample.alias("sample"))
+    rows = rows.select("id", "text_hash", "line", F.xxhash64("hashes").alias("node"), _letters(F.col("hashes")).alias("letters"), sample.alias("sample"))
     lines = work_table(rows.withColumn("sketch", simhash("sample")).drop("sample"), "lines")
 
     distinct = lines.groupBy("node").agg(F.min("sketch").alias("sketch"))
     members = distinct.select(F.explode(F.array(*_buckets("sketch"))).alias("bucket"), "node")
     shared = members.groupBy("bucket").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y").select("bucket").checkpoint()
     members = members.join(shared, "bucket", "left_semi").checkpoint()
-    alike = lines.select("node", "sketch", "content").join(members.select("node").distinct(), "node", "left_semi")
-    texts = alike.groupBy("node").agg(F.min("sketch").alias("sketch"), F.min("content").alias("content"))
-    texts = texts.select("node", "sketch", _letters(_word_hashes(F.col("content"))).alias("letters"))
+    alike = lines.select("node", "sketch", "letters").join(members.select("node").distinct(), "node", "left_semi")
+    texts = alike.groupBy("node").agg(F.min("sketch").alias("sketch"), F.min("letters").alias("letters"))
     groups = linked_in_buckets(members, texts, _similar, _first_shared)
 
-    grouped = lines.join(groups, "node", "left").select("id", "text_hash", "line", F.coalesce("component", "node").alias("component"))
+    # Both tables grow with the corpus, so neither may be sent through the driver.
+    grouped = lines.join(groups.hint("merge"), "node", "left").select("id", "text_hash", "line", F.coalesce("component", "node").alias("component"))
     first = grouped.groupBy("component").agg(F.min(F.struct("id", "text_hash", "line")).alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
-    repeats = grouped.join(first, "component").where(~F.struct("id", "text_hash", "line").eqNullSafe(F.col("first")))
+    repeats = grouped.join(first.hint("merge"), "component").where(~F.struct("id", "text_hash", "line").eqNullSafe(F.col("first")))
     return repeats.groupBy("id", "text_hash").agg(F.collect_set("line").alias("lines"))
 
 
