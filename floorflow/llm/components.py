@@ -6,6 +6,10 @@ the neighbours below it.  Both keep components intact and shrink them to stars w
 centre is the least node.  A node's links are never gathered: minima are aggregated
 before the shuffle and joined back as a table of their own, so that adaptive execution
 can split the join where one node has very many links.
+
+Each round is written as a table and read again rather than checkpointed: a checkpoint
+keeps the planner's size estimate, which every join squares, so that after some ten
+rounds the estimate alone, a number of millions of digits, would fill the driver.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorflow.sources.tables import work_table
+
 #: Members of a bucket that all others are compared with before any two are.
 PIVOTS = 3
 
@@ -50,10 +56,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     node that has a link, and no rows for an empty table.
     """
     a, b = links.columns
-    links = links.where(F.col(a) != F.col(b)).select(*_oriented(a, b)).distinct().checkpoint()
+    links = links.where(F.col(a) != F.col(b)).select(*_oriented(a, b)).distinct()
+    links = work_table(links, "links")
     before, after = None, _state(links)
     while after != before:
-        links = _small_star(_large_star(links).checkpoint()).checkpoint()
+        links = work_table(_small_star(_large_star(links).checkpoint()), "links")
         before, after = after, _state(links)
     centres = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(centres)
