@@ -11,6 +11,7 @@ occurrence stays.  Everything is done with columns and joins.
 
 from __future__ import annotations
 
+import re
 import string
 from itertools import combinations
 
@@ -27,7 +28,10 @@ MOST_EDITS_PERCENT = 15
 MOST_DIFFERENT_BITS = 12
 SAMPLED_WORDS = 16
 BLOCK_BITS, BLOCKS = 15, 4
-SEPARATORS = string.punctuation + string.whitespace
+#: What separates words besides the blank; line ends stay.
+SEPARATORS = "[" + re.escape(string.punctuation + "\t\r\v\f") + "]"
+#: 1,024 characters that stand for words when lines are compared.
+ALPHABET = "".join(map(chr, range(0x400, 0x800)))
 
 
 def simhash(sample: str) -> Column:
@@ -46,15 +50,16 @@ def simhash(sample: str) -> Column:
     return found
 
 
-def _word_hashes(line: Column) -> Column:
-    words = F.split(F.translate(F.lower(line), SEPARATORS, " " * len(SEPARATORS)), " ")
-    return F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w))
+def _word_hashes(text: Column) -> Column:
+    """The word hashes of every line of a text."""
+    lines = F.split(F.regexp_replace(F.lower(text), SEPARATORS, " "), "\n")
+    return F.transform(lines, lambda line: F.transform(F.array_remove(F.split(line, " "), ""), lambda w: F.xxhash64(w)))
 
 
 def _letters(hashes: Column) -> Column:
-    """One of 1,024 two-byte characters for each word, so that edits of characters are edits of words."""
-    codes = F.transform(hashes, lambda h: F.hex(h.bitwiseAND(F.lit(0x3FF)) + 0x400))
-    return F.decode(F.unhex(F.concat(F.lit("0"), F.array_join(codes, "0"))), "UTF-16BE")
+    """One character for each word, so that edits of characters are edits of words."""
+    alphabet = F.split(F.lit(ALPHABET), "")
+    return F.array_join(F.transform(hashes, lambda h: F.get(alphabet, h.bitwiseAND(F.lit(len(ALPHABET) - 1)).cast("int"))), "")
 
 
 def _buckets(sketch: str) -> list[Column]:
@@ -82,8 +87,8 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     The first occurrence, by id and line number, is not among them.
     """
-    split = F.transform(F.split(text_column, "\n"), _word_hashes)
-    rows = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.posexplode(split).alias("line", "hashes"))
+    hashes = _word_hashes(F.col(text_column))
+    rows = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.posexplode(hashes).alias("line", "hashes"))
     rows = rows.where(F.size("hashes") >= LEAST_WORDS)
     sample = F.slice(F.sort_array(F.array_distinct("hashes")), 1, SAMPLED_WORDS)
     rows = rows.select("id", "text_hash", "line", F.xxhash64("hashes").alias("node"), _letters(F.col("hashes")).alias("letters"), sample.alias("sample"))
