@@ -1,19 +1,19 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are compared by their words, in lower case and without punctuation.  Equal ones
-fall together by hash.  For the others a 60-bit SimHash is taken over the 16 different
-words with the least hashes, a sample that edits elsewhere in the line leave alone.  It is
-cut into four blocks; lines that agree in two blocks become candidates, which finds every
-pair that differs in at most two bits and many that differ in more.  Candidates are linked
-if few edits of words turn one into the other, and of each connected group the first
-occurrence stays.  Everything is done with columns and joins.
+fall together by hash.  The others become candidates if they share one of some runs of
+neighbouring words.  An edited word spoils no more runs than it is in, so when both lines
+give one run more than the allowed edits can spoil, the least in a common order, every pair
+within these edits shares one.  Candidates are linked if few edits of words turn one into
+the other and their 60-bit SimHashes are close; these are taken over the 16 different words
+with the least hashes, a sample that edits elsewhere in the line leave alone.  Of each
+connected group the first occurrence stays.  Everything is done with columns and joins.
 """
 
 from __future__ import annotations
 
 import re
 import string
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,11 @@ LEAST_WORDS = 5
 MOST_EDITS_PERCENT = 15
 MOST_DIFFERENT_BITS = 12
 SAMPLED_WORDS = 16
-BLOCK_BITS, BLOCKS = 15, 4
+SKETCH_BITS = 60
+#: Words in a run for pairs whose longer line has up to 13 words, which allow one edit, and for
+#: longer pairs.  With runs of four, one edit could spoil all runs of a line of seven words.
+SHORT_RUN, LONG_RUN = 3, 4
+LEAST_EDITED, MOST_SHORT, LEAST_LONG = 6, 13, 12
 #: What separates words besides the blank; line ends stay.
 SEPARATORS = "[" + re.escape(string.punctuation + "\t\r\v\f") + "]"
 #: 1,024 characters that stand for words when lines are compared.
@@ -39,7 +43,7 @@ def simhash(sample: str) -> Column:
 
     Each of five sums counts twelve bits at once, in lanes of five bits.
     """
-    ones = F.lit(sum(1 << lane for lane in range(0, BLOCK_BITS * BLOCKS, 5)))
+    ones = F.lit(sum(1 << lane for lane in range(0, SKETCH_BITS, 5)))
     # Lifts every count above half of the words to at least 16, the lane's highest bit.
     lift = (15 - F.floor(F.size(sample) / 2)) * ones
     hashes = [F.coalesce(F.get(sample, F.lit(k)), F.lit(0)) for k in range(SAMPLED_WORDS)]
@@ -62,16 +66,23 @@ def _letters(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.get(alphabet, h.bitwiseAND(F.lit(len(ALPHABET) - 1)).cast("int"))), "")
 
 
-def _buckets(sketch: str) -> list[Column]:
-    block = lambda k: F.shiftrightunsigned(sketch, k * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
-    pairs = enumerate(combinations(range(BLOCKS), 2))
-    return [F.lit(n << 2 * BLOCK_BITS) + F.shiftleft(block(a), BLOCK_BITS) + block(b) for n, (a, b) in pairs]
+def _runs(letters: str, size: int) -> Column:
+    """The least runs of ``size`` words, one more than the edits allowed for the line can spoil.
+
+    A partner longer by ``more`` words may allow one edit more, but then as many edits
+    are insertions, and these spoil one run less each.
+    """
+    words = F.length(letters)
+    spoilt = F.greatest(*[size * F.floor((words + more) * MOST_EDITS_PERCENT / 100) - more for more in range(size)])
+    runs = F.transform(F.sequence(F.lit(1), words - size + 1), lambda at: F.substring(F.col(letters), at, F.lit(size)))
+    return F.slice(F.array_sort(F.array_distinct(runs)), 1, (spoilt + 1).cast("int"))
 
 
-def _first_shared(one: str, other: str) -> Column:
-    """The first bucket that two lines have in common."""
-    pairs = zip(_buckets(f"{one}.sketch"), _buckets(f"{other}.sketch"))
-    return F.coalesce(*[F.when(a == b, a) for a, b in pairs])
+def _buckets(letters: str) -> Column:
+    """The runs by which a line finds all lines within the allowed edits."""
+    words, none = F.length(letters), F.array().cast("array<string>")
+    short = F.when(words.between(LEAST_EDITED, MOST_SHORT), _runs(letters, SHORT_RUN)).otherwise(none)
+    return F.concat(short, F.when(words >= LEAST_LONG, _runs(letters, LONG_RUN)).otherwise(none))
 
 
 def _similar(one: str, other: str) -> Column:
@@ -82,25 +93,34 @@ def _similar(one: str, other: str) -> Column:
     return (bits <= MOST_DIFFERENT_BITS) & (apart >= 0)
 
 
-def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The lines to remove: ``id, text_hash, lines`` with line numbers from 0.
+def compared_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """All lines of at least five words: ``id, text_hash, line, node, letters, sketch``.
 
-    The first occurrence, by id and line number, is not among them.
+    ``node`` is equal for equal lines; ``letters`` and ``sketch`` serve to compare others.
     """
     hashes = _word_hashes(F.col(text_column))
     rows = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.posexplode(hashes).alias("line", "hashes"))
     rows = rows.where(F.size("hashes") >= LEAST_WORDS)
     sample = F.slice(F.sort_array(F.array_distinct("hashes")), 1, SAMPLED_WORDS)
     rows = rows.select("id", "text_hash", "line", F.xxhash64("hashes").alias("node"), _letters(F.col("hashes")).alias("letters"), sample.alias("sample"))
-    lines = work_table(rows.withColumn("sketch", simhash("sample")).drop("sample"), "lines")
+    return rows.withColumn("sketch", simhash("sample")).drop("sample")
+
+
+def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The lines to remove: ``id, text_hash, lines`` with line numbers from 0.
+
+    The first occurrence, by id and line number, is not among them.
+    """
+    lines = work_table(compared_lines(documents, id_column, text_column), "lines")
 
-    distinct = lines.groupBy("node").agg(F.min("sketch").alias("sketch"))
-    members = distinct.select(F.explode(F.array(*_buckets("sketch"))).alias("bucket"), "node")
+    distinct = lines.groupBy("node").agg(F.min("letters").alias("letters"))
+    members = work_table(distinct.select(F.explode(_buckets("letters")).alias("run"), "node").select(F.xxhash64("run").alias("bucket"), "node"), "runs")
     shared = members.groupBy("bucket").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y").select("bucket").checkpoint()
     members = members.join(shared, "bucket", "left_semi").checkpoint()
     alike = lines.select("node", "sketch", "letters").join(members.select("node").distinct(), "node", "left_semi")
     texts = alike.groupBy("node").agg(F.min("sketch").alias("sketch"), F.min("letters").alias("letters"))
-    groups = linked_in_buckets(members, texts, _similar, _first_shared)
+    # A pair may be found in several buckets; links are made distinct afterwards.
+    groups = linked_in_buckets(members, texts, _similar, lambda one, other: F.col(f"{one}.bucket"))
 
     # Both tables grow with the corpus, so neither may be sent through the driver.
     grouped = lines.join(groups.hint("merge"), "node", "left").select("id", "text_hash", "line", F.coalesce("component", "node").alias("component"))

@@ -20,7 +20,7 @@ from floorflow.llm.decontamination import drop_leaking, find_leaks
 from floorflow.llm.fingerprints import fingerprint, likeness
 from floorflow.llm.language_model import score_against_wanted
 from floorflow.llm.licences import find_licences
-from floorflow.llm.lines import without_repeated_lines
+from floorflow.llm.lines import _similar, compared_lines, without_repeated_lines
 from floorflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from floorflow.llm.packing import pack_pieces, plan_packing, token_pieces
 from floorflow.llm.quality import score_quality, train_quality
@@ -90,6 +90,23 @@ def test_repeated_lines_keep_the_first_occurrence(spark):
     assert without_repeated_lines(spark.createDataFrame([], TEXTS)).count() == 0
 
 
+def test_edited_lines_equal_brute_force(spark):
+    draw, rows = random.Random(3), []
+    for k in range(400):
+        line = words(1000 + k, draw.randint(7, 50))
+        rows.append((2 * k, " ".join(line)))
+        for _ in range(draw.randint(1, len(line) * 15 // 100)):
+            at = draw.randrange(len(line))
+            line[at : at + draw.randint(0, 1)] = draw.choice([[], ["new"], [f"other{k}"]])
+        rows.append((2 * k + 1, " ".join(line)))
+    documents = spark.createDataFrame(rows, TEXTS)
+    lines = compared_lines(documents).localCheckpoint()
+    pairs = lines.alias("one").join(lines.alias("other"), (F.col("one.id") < F.col("other.id")) & _similar("one", "other"))
+    repeated = {r[0] for r in pairs.select("other.id").collect()}
+    assert len(repeated) > 200
+    assert {r.doc_id for r in without_repeated_lines(documents).where("n_removed > 0").collect()} == repeated
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     item = "A train leaves Paris at 9 km and Anna waits for 15 minutes before the train from Paris arrives there again"
     other = "So a train leaves Rome at 12 km and Maria waits for 8 minutes before the train from Rome arrives there again."
