@@ -1,6 +1,7 @@
 """Score documents by how much better a target model predicts them than a background model.
 
-Both models are word bigram models of the same form over one hashed vocabulary.  The
+Both models are word bigram models of the same form over one vocabulary.  Words and pairs
+are counted by their 64-bit hashes in tables, which grow with the corpus.  The
 background model counts all documents, the target model those marked as wanted.  For each
 word the difference of the two losses is taken; its mean is the document's score, and the
 lower it is, the more the text resembles the wanted ones.
@@ -16,46 +17,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorflow.llm import words
+from floorflow.sources.tables import work_table
 
-WORD_BITS, PAIR_BITS = 17, 19
 #: Weight of the pair estimate, and words added to every count.
 PAIR_WEIGHT, ADDED = 0.5, 0.1
-_CELLS = (1 << WORD_BITS) + (1 << PAIR_BITS)
+MODELS = ("wanted", "every")
 
 
-def _cells(piece: words.Piece) -> tuple[np.ndarray, np.ndarray]:
-    """The count cell of each word, and that of the pair with the word before it in its text.
-
-    A text's first word forms a pair with the start of the text.
-    """
+def _before(piece: words.Piece) -> np.ndarray:
+    """The hash of the word before each word in its text; 0 for a text's first word."""
     before = np.zeros(len(piece.hashes), np.uint64)
     before[1:] = piece.hashes[:-1]
     before[piece.row_words[:-1][piece.row_words[:-1] < len(before)]] = 0
-    pair = words.mix(before * np.uint64(0xC6A4A7935BD1E995) + piece.hashes)
-    word = (piece.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    return word, (1 << WORD_BITS) + (pair >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+    return before
+
+
+def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, and where each run of them starts in it."""
+    order = np.lexsort(keys)
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
+    return order, np.flatnonzero(new)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, _CELLS), np.int64)
+def _count(batches: Iterator[pa.RecordBatch], pairs: bool) -> Iterator[pa.RecordBatch]:
+    """Counts of words, or of pairs of words, in all texts and in the wanted ones."""
     for batch in batches:
         wanted = batch.column(1).to_numpy(zero_copy_only=False)
         for piece in words.pieces(batch.column(0), words.WORDS_AND_MARKS):
-            own = np.repeat(wanted[piece.first_row : piece.first_row + piece.rows].astype(bool), np.diff(piece.row_words))
-            for cells in _cells(piece):
-                counts[0] += np.bincount(cells, minlength=_CELLS)
-                counts[1] += np.bincount(cells[own], minlength=_CELLS)
-    used = np.flatnonzero(counts[0])
-    for at in np.array_split(used, 1 + len(used) // 100_000):
-        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(counts[0][at]), pa.array(counts[1][at])], ["cell", "every", "wanted"])
+            if not len(piece.hashes):
+                continue
+            own = np.repeat(wanted[piece.first_row : piece.first_row + piece.rows].astype(np.int64), np.diff(piece.row_words))
+            keys = [piece.hashes, _before(piece)] if pairs else [piece.hashes]
+            order, first = _runs(*keys)
+            columns = [k[order][first].view(np.int64) for k in keys]
+            columns += [np.diff(first, append=len(order)), np.add.reduceat(own[order], first)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", *["before"] * pairs, "every", "wanted"])
 
 
-def _word_losses(counts: np.ndarray, word: np.ndarray, pair: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """Negative log probability of each word after the one before it."""
-    words_seen = counts[: 1 << WORD_BITS]
-    alone = (words_seen[word] + ADDED) / (words_seen.sum() + ADDED * (1 << WORD_BITS))
-    together = np.minimum(1.0, counts[pair] / np.maximum(1, np.where(before < 0, counts[pair], words_seen[before])))
-    return -np.log(PAIR_WEIGHT * together + (1 - PAIR_WEIGHT) * alone)
+def _text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different pairs of each text with their number, and one row with number 0 per text.
+
+    That row has the text's id, and its key in place of a pair, which spreads these rows.
+    """
+    for batch in batches:
+        keys = batch.column(1).to_numpy(zero_copy_only=False)
+        for piece in words.pieces(batch.column(2), words.WORDS_AND_MARKS):
+            own = keys[piece.first_row : piece.first_row + piece.rows]
+            none = np.zeros(piece.rows, np.int64)
+            columns = [batch.column(0).slice(piece.first_row, piece.rows), pa.array(own), pa.array(own), pa.array(none), pa.array(none)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "text", "word", "before", "n"])
+            row = np.repeat(np.arange(piece.rows), np.diff(piece.row_words))
+            before = _before(piece)
+            order, first = _runs(piece.hashes, before, row)
+            at = order[first]
+            columns = [own[row[at]], piece.hashes[at].view(np.int64), before[at].view(np.int64), np.diff(first, append=len(order))]
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(at), pa.int64()), *(pa.array(c) for c in columns)], ["id", "text", "word", "before", "n"])
+
+
+def _pair_losses(marked: DataFrame) -> DataFrame:
+    """Negative log probability of the second word of every pair after the first, by model."""
+    schema = "every long, wanted long"
+    sums = [F.sum(m).alias(m) for m in MODELS]
+    seen = work_table(marked.mapInArrow(lambda b: _count(b, False), f"word long, {schema}").groupBy("word").agg(*sums), "words")
+    total = seen.agg(F.count("*").alias("n"), *(F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MODELS)).first()
+    pairs = marked.mapInArrow(lambda b: _count(b, True), f"word long, before long, {schema}").groupBy("word", "before").agg(*sums)
+    own = seen.select("word", *((F.col(m) + ADDED).alias(f"{m}_alone") for m in MODELS))
+    former = seen.select(F.col("word").alias("before"), *(F.col(m).alias(f"{m}_before") for m in MODELS))
+    joined = pairs.join(own, "word").join(former, "before", "left")
+    losses = []
+    for m in MODELS:
+        alone = F.col(f"{m}_alone") / F.lit(max(ADDED, total[m] + ADDED * total["n"]))
+        # At the start of a text, every word seen there counts as certain.
+        together = F.least(F.lit(1.0), F.col(m) / F.greatest(F.lit(1), F.coalesce(f"{m}_before", m)))
+        losses.append((-F.log(PAIR_WEIGHT * together + (1 - PAIR_WEIGHT) * alone)).alias(m))
+    return joined.select(F.xxhash64("word", "before").alias("pair"), *losses)
 
 
 def score_against_wanted(documents: DataFrame, wanted: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -67,28 +103,15 @@ def score_against_wanted(documents: DataFrame, wanted: DataFrame, id_column: str
     """
     chosen = wanted.select(F.col(id_column).alias("_wanted")).distinct()
     marked = documents.join(chosen, F.col(id_column) == F.col("_wanted"), "left")
-    partial = marked.select(text_column, F.col("_wanted").isNotNull().alias("wanted")).mapInArrow(_count, "cell int, every long, wanted long")
-    found = partial.groupBy("cell").agg(F.sum("every").alias("every"), F.sum("wanted").alias("wanted")).toPandas()
-    counts = np.zeros((2, _CELLS))
-    counts[0, found["cell"]], counts[1, found["cell"]] = found["every"], found["wanted"]
-    shared = documents.sparkSession.sparkContext.broadcast(counts)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in words.pieces(batch.column(1), words.WORDS_AND_MARKS):
-                word, pair = _cells(piece)
-                before = np.full(len(word), -1)
-                before[1:] = word[:-1]
-                before[piece.row_words[:-1][piece.row_words[:-1] < len(word)]] = -1
-                sizes = np.diff(piece.row_words)
-                means = []
-                for model in shared.value:
-                    total = np.concatenate([[0.0], np.cumsum(_word_losses(model, word, pair, before))])[piece.row_words]
-                    means.append(np.diff(total) / np.maximum(1, sizes))
-                columns = [pa.array(sizes), pa.array(means[1]), pa.array(means[0]), pa.array(means[1] - means[0])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(piece.first_row, piece.rows), *columns], ["id", "n_words", "target_loss", "background_loss", "score"]
-                )
-
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return texts.mapInArrow(score, "id long, n_words long, target_loss double, background_loss double, score double").withColumnRenamed("id", id_column)
+    losses = _pair_losses(marked.select(text_column, F.col("_wanted").isNotNull().alias("wanted")))
+
+    id_, text = F.col(id_column).cast("long"), F.col(text_column)
+    texts = documents.select(id_.alias("id"), F.xxhash64(id_, text).alias("key"), text.alias("text"))
+    found = texts.mapInArrow(_text_pairs, "id long, text long, word long, before long, n long")
+    found = found.select("id", "text", F.xxhash64("word", "before").alias("pair"), "n").join(losses, "pair", "left")
+    # Rows that repeat both id and text come together here and are told apart again below.
+    copies = F.count_if(F.col("n") == 0)
+    means = [F.coalesce(F.sum(F.col("n") * F.col(m)) / F.greatest(F.lit(1), F.sum("n")), F.lit(0.0)).alias(f"{name}_loss") for m, name in zip(MODELS, ("target", "background"))]
+    scores = found.groupBy("text").agg(F.max("id").alias(id_column), copies.alias("copies"), (F.sum("n") / copies).cast("long").alias("n_words"), *means)
+    scores = scores.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return scores.select(id_column, "n_words", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))

@@ -8,6 +8,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -200,6 +201,26 @@ def test_language_model_prefers_wanted_texts(spark):
     assert max(scores[k] for k in range(0, 40, 2)) < min(scores[k] for k in range(1, 40, 2)) and scores[100] == 0
 
 
+def test_language_model_counts_every_word_and_pair_by_itself(spark):
+    texts = {k: words(k, 3000) for k in range(60)} | {60: [], 61: ["new"]}
+    rows = [(k, " ".join(t)) for k, t in texts.items()]
+    docs = spark.createDataFrame([*rows, rows[5], (None, None)], TEXTS)
+    found = score_against_wanted(docs, docs.where("doc_id < 20").select("doc_id")).collect()
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.n_words) for r in found) == sorted([(-1, 0), (5, 3000), *((k, len(t)) for k, t in texts.items())])
+    losses = {}
+    for name, known in (("target_loss", [*range(20), 5]), ("background_loss", [*texts, 5])):
+        single = Counter(w for k in known for w in texts[k])
+        double = Counter(p for k in known for p in itertools.pairwise(texts[k]))
+        everything = single.total() + 0.1 * len({w for t in texts.values() for w in t})
+        first = {texts[k][0] for k in known if texts[k]}
+        for k in (5, 30, 61):
+            chances = [float(texts[k][0] in first), *(double[a, b] / max(1, single[a]) for a, b in itertools.pairwise(texts[k]))]
+            losses[k, name] = np.mean([-np.log(0.5 * c + 0.5 * (single[w] + 0.1) / everything) for c, w in zip(chances, texts[k])])
+    for r in found:
+        for name in ("target_loss", "background_loss"):
+            assert r[name] == pytest.approx(losses.get((r.doc_id, name), r[name]))
+
+
 def test_licence_families(spark):
     rows = [(1, "some words\nLicensed under the Apache License, Version 2.0."), (2, "Released under the MIT License."), (3, None), (4, "")]
     rows += [(k, " ".join(words(k, 80))) for k in range(10, 60)]
