@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorflow.llm.decontamination import drop_leaking
-from floorflow.llm.lines import without_repeated_lines
+from floorflow.llm.lines import has_long_line, without_repeated_lines
 from floorflow.llm.near_duplicates import drop_near_duplicates
 from floorflow.llm.packing import pack_documents
 from floorflow.llm.quality import GOOD_QUALITY, score_quality, train_quality
@@ -23,9 +23,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take out lines that occur earlier in the corpus, and documents of which nothing is left."""
+    """Take out lines that occur earlier in the corpus, and documents of which only short lines are left.
+
+    Short lines are never taken out, so copies would stay as stubs made of them.
+    """
     cleaned = without_repeated_lines(docs)
-    kept = cleaned.where((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    kept = cleaned.where((F.col("n_removed") == 0) | has_long_line(F.col("text")))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -60,6 +60,13 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(lines, lambda line: F.transform(F.array_remove(F.split(line, " "), ""), lambda w: F.xxhash64(w)))
 
 
+def has_long_line(text: Column) -> Column:
+    """Whether any line of a text has enough words to be compared with others."""
+    between = SEPARATORS[:-1] + " ]"
+    word = between.replace("[", "[^\n", 1)
+    return text.rlike(f"(?:{word}++{between}++){{{LEAST_WORDS - 1}}}{word}")
+
+
 def _letters(hashes: Column) -> Column:
     """One character for each word, so that edits of characters are edits of words."""
     alphabet = F.split(F.lit(ALPHABET), "")

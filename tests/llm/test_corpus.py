@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from floorflow.llm import chat, queries, tokens
 from floorflow.llm.components import connected_components
 from floorflow.llm.decontamination import drop_leaking, find_leaks
@@ -91,6 +92,14 @@ def test_repeated_lines_keep_the_first_occurrence(spark):
     assert without_repeated_lines(spark.createDataFrame([], TEXTS)).count() == 0
 
 
+def test_copies_leave_no_stubs(spark):
+    text = "Title.\none, two three (four) five\n\n\nEnd of it."
+    rows = [(1, text), (2, text), (3, "one two three four five\n\n \n"), (4, "Only. Four words\nhere"), (5, "one two three four five\nsix - seven eight, nine ten"), (6, None)]
+    docs = spark.createDataFrame(rows, TEXTS).withColumn("n_chars", F.length("text").cast("long"))
+    found = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert found == {1: text, 4: rows[3][1], 5: "six - seven eight, nine ten", 6: None}
+
+
 def test_edited_lines_equal_brute_force(spark):
     draw, rows = random.Random(3), []
     for k in range(400):
