@@ -129,6 +129,15 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_with_other_names_at_the_start_of_sentences(spark):
+    short, long = "Anna buys 12 apples for 3 euros.", "Anna has 5 apples. Tom has 3 apples. Ben has 2 pears. How many do they have?"
+    other = long.replace("Anna", "Maria Lopez").replace("Tom", "Mr. Smith").replace("Ben", "Eva").replace("5", "7")
+    docs = spark.createDataFrame([(1, "So it is. Maria buys 15 apples for 4 euros."), (2, other), (4, "He buys many apples for 4 euros.")], TEXTS)
+    benchmark = spark.createDataFrame([(7, short), (8, long)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.covered for r in find_leaks(docs, benchmark).collect()}
+    assert found.keys() == {(1, 7), (2, 8)} and found[2, 8] == 1
+
+
 def test_fingerprints_stay_alike_under_edits(spark):
     text, unrelated = " ".join(words(1, 800)), " ".join(words(2, 800))
     rows = spark.createDataFrame([(text, text), (text, text[:4000] + unrelated[4000:]), (text, unrelated), (None, ""), ("a", "b")], "a string, b string")
