@@ -1,7 +1,8 @@
 """Find licence notices in documents and name their family.
 
-Each paragraph (a line of text) is classified by softmax regression over hashed one- and
-two-word grams.  The classifier learns from edited copies of known notices, from notices
+Each line, and each line with those after it that a wrapped notice could reach, is a
+paragraph.  Paragraphs are classified by softmax regression over hashed one- and two-word
+grams.  The classifier learns from edited copies of known notices, from notices
 of invented licences, which form the unknown class, and from a bounded number of ordinary
 paragraphs.  Its scores are calibrated on examples it didn't learn from, and a notice
 counts only if the paragraph also holds most words of a known or general notice in their
@@ -56,6 +57,8 @@ GENERAL_NOTICES = [
     "Distributed under the terms of the {} licence.",
 ]
 UNKNOWN, PROSE = "unknown", "none"
+#: Words of the longest notice, so as many may follow the line in which one starts.
+MOST_WORDS = max(len(notice.split()) for notices in NOTICES.values() for notice in notices)
 CLASSES = [*NOTICES, UNKNOWN, PROSE]
 FEATURE_BITS = 16
 COPIES = 60
@@ -131,12 +134,46 @@ def _common(paragraph: str, notices: list[str]) -> float:
     return best
 
 
+def _wrapped(bounds: np.ndarray, first: np.ndarray, filled: np.ndarray, row_bytes: np.ndarray) -> np.ndarray:
+    """For each line with words, the last one that a notice starting in it can reach.
+
+    Lines are numbered within ``filled``.  Notices don't cross blank lines or a text's end.
+    """
+    new = np.isin(bounds[filled], row_bytes)
+    new[1:] |= np.diff(filled) > 1
+    block = np.cumsum(new)
+    ends = first[filled + 1]
+    return np.minimum(np.searchsorted(ends, ends + MOST_WORDS), np.searchsorted(block, block, side="right") - 1)
+
+
+def _family(text: str, chances: np.ndarray) -> tuple[str, float, float] | None:
+    """Family, its chance and the share of a notice found, if the text holds a notice."""
+    best = int(np.argmax(chances[: CLASSES.index(PROSE)]))
+    family, common = CLASSES[best], _common(text, NOTICES.get(CLASSES[best], GENERAL_NOTICES))
+    if family != UNKNOWN and (chances[best] < LEAST_CHANCE or common < LEAST_COMMON):
+        family, common = UNKNOWN, _common(text, GENERAL_NOTICES)
+    return (family, float(chances[best]), common) if common >= LEAST_COMMON else None
+
+
+def _trimmed(lines: list[str], family: str, common: float) -> tuple[int, int]:
+    """The fewest of the lines, from and to, that hold as much of a notice."""
+    start, end = 0, len(lines)
+    enough = lambda: _common("\n".join(lines[start:end]), NOTICES.get(family, GENERAL_NOTICES)) >= common
+    while start < end and enough():
+        end -= 1
+    end += 1
+    while start < end and enough():
+        start += 1
+    return start - 1, end
+
+
 def find_licences(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """All licence notices: ``id_column, paragraph, family, chance, common, notice``.
 
-    ``paragraph`` is the line number from 0, ``common`` the share of the closest known
+    ``paragraph`` is the number of its first line from 0, ``common`` the share of the closest known
     notice found in it, and ``notice`` the paragraph itself.  A notice whose family isn't
-    sure or not confirmed has the family ``unknown``.  Null and empty texts have none.
+    sure or not confirmed has the family ``unknown``.  Every line is in one notice at most,
+    rather of a known family than unknown.  Null and empty texts have none.
     """
     weights, heat = train_notices(documents, id_column, text_column)
     shared = documents.sparkSession.sparkContext.broadcast((weights, heat))
@@ -156,26 +193,36 @@ def find_licences(documents: DataFrame, id_column: str = "doc_id", text_column:
                 double[:-1] = (words.window_hashes(piece.hashes, 2) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
                 scores = weights[single]
                 pairs = weights[double]
-                pairs[first[1:][first[1:] > 0] - 1] = 0  # no pair crosses a paragraph's end
                 filled = np.flatnonzero(np.diff(first))
-                totals = np.add.reduceat(scores + pairs, first[filled], axis=0) + weights[0]
-                sizes = 2 * np.diff(first)[filled]
-                totals = totals / np.sqrt(sizes)[:, None] / heat
-                chances = np.exp(totals - totals.max(axis=1, keepdims=True))
-                chances /= chances.sum(axis=1, keepdims=True)
-                found = []
-                for k in np.flatnonzero(chances[:, prose] < 1 - LEAST_CHANCE):
-                    start, end = bounds[filled[k]], bounds[filled[k] + 1]
-                    row = int(np.searchsorted(piece.row_bytes, start, side="right")) - 1
-                    text = piece.bytes[start:end].tobytes().decode().strip("\n")
-                    best = int(np.argmax(chances[k, :prose]))
-                    family, common = CLASSES[best], _common(text, NOTICES.get(CLASSES[best], GENERAL_NOTICES))
-                    if family != UNKNOWN and (chances[k, best] < LEAST_CHANCE or common < LEAST_COMMON):
-                        family, common = UNKNOWN, _common(text, GENERAL_NOTICES)
-                    if common < LEAST_COMMON:
-                        continue
-                    number = int(np.searchsorted(breaks, start, side="right") - np.searchsorted(breaks, piece.row_bytes[row]))
-                    found.append((piece.first_row + row, number, family, float(chances[k, best]), common, text))
+                starts, ends = first[filled], first[filled + 1]
+                summed = np.concatenate([np.zeros((1, len(CLASSES))), np.cumsum(scores + pairs, axis=0, dtype=np.float64)])
+
+                def rate(last: np.ndarray) -> np.ndarray:
+                    """Chances of the paragraphs from each line to its last one."""
+                    end = ends[last]
+                    totals = summed[end] - summed[starts] - pairs[end - 1] + weights[0]  # no pair crosses a paragraph's end
+                    totals = totals / np.sqrt(2 * (end - starts))[:, None] / heat
+                    chances = np.exp(totals - totals.max(axis=1, keepdims=True))
+                    return chances / chances.sum(axis=1, keepdims=True)
+
+                lines, last = np.arange(len(filled)), _wrapped(bounds, first, filled, piece.row_bytes)
+                text = lambda k: piece.bytes[bounds[filled[k]] : bounds[filled[k] + 1]].tobytes().decode().strip("\n")
+                hits = []
+                for wrapped, to in ((False, lines), (True, last)):
+                    chances = rate(to)
+                    for k in np.flatnonzero((chances[:, prose] < 1 - LEAST_CHANCE) & ((to > lines) | (not wrapped))):
+                        own = [text(at) for at in range(k, to[k] + 1)]
+                        if hit := _family("\n".join(own), chances[k]):
+                            start, end = _trimmed(own, hit[0], hit[2]) if wrapped else (0, 1)
+                            hits.append((hit[0] == UNKNOWN, wrapped, -hit[2], end - start, int(k) + start, *hit, "\n".join(own[start:end])))
+                found, taken = [], set()
+                for *_, size, k, family, chance, common, notice in sorted(hits):
+                    if taken.isdisjoint(range(k, k + size)):
+                        taken.update(range(k, k + size))
+                        start = bounds[filled[k]]
+                        row = int(np.searchsorted(piece.row_bytes, start, side="right")) - 1
+                        number = int(np.searchsorted(breaks, start, side="right") - np.searchsorted(breaks, piece.row_bytes[row]))
+                        found.append((piece.first_row + row, number, family, chance, common, notice))
                 if found:
                     rows, *columns = zip(*found)
                     kinds = [pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.string()]

@@ -244,3 +244,22 @@ def test_licence_families(spark):
     rows += [(k, " ".join(words(k, 80))) for k in range(10, 60)]
     found = {(r.doc_id, r.paragraph, r.family) for r in find_licences(spark.createDataFrame(rows, TEXTS)).collect()}
     assert found == {(1, 1, "apache-2.0"), (2, 0, "mit")}
+
+
+def test_licences_in_wrapped_lines(spark):
+    mit = """MIT License\n\nCopyright (c) 2020 Some Body\n
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software."""
+    bsd = """BSD 3-Clause License\n
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:\n
+1. Redistributions of source code must retain the above copyright notice."""
+    split = "Permission is hereby granted, free of charge, to any person obtaining a copy\n\nof this software and associated documentation files"
+    prose = [" ".join(words(k, 12)) for k in range(200, 204)]
+    within = "\n".join([*prose[:2], *bsd.split("\n")[2:4], *prose[2:]])
+    rows = [(1, mit), (2, bsd), (3, split), (4, within), *((k, " ".join(words(k, 80))) for k in range(10, 60))]
+    found = {(r.doc_id, r.paragraph, r.family, r.notice.count("\n")) for r in find_licences(spark.createDataFrame(rows, TEXTS)).collect()}
+    assert found == {(1, 4, "mit", 1), (2, 2, "bsd", 1), (4, 2, "bsd", 1)}
