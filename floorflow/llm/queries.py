@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from floorflow.llm.decontamination import find_leaks
 from floorflow.llm.language_model import score_against_wanted
+from floorflow.llm.lexical_search import build_index, search
 from floorflow.llm.licences import find_licences
 from floorflow.llm.lines import without_repeated_lines
 from floorflow.llm.near_duplicates import near_duplicate_groups
 from floorflow.llm.packing import pack_pieces, token_pieces
 from floorflow.llm.quality import GOOD_QUALITY, score_quality, train_quality
+from floorflow.llm.simhash_duplicates import simhash_groups
 from floorflow.llm.token_store import read_documents, write_store
 from floorflow.sources.tables import new_work_dir, read_table
 
@@ -72,3 +74,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All licence notices in documents with their families."""
     return find_licences(read_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search(build_index(read_table(spark, data_dir, "documents")), read_table(spark, data_dir, "benchmark"))
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and its group of near fingerprints."""
+    return simhash_groups(read_table(spark, data_dir, "documents"))
