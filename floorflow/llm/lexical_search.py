@@ -19,19 +19,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorflow.llm import words
 from floorflow.llm.best import Best, run_starts
 from floorflow.sources.tables import work_table
 
-#: A term is a run of letters, digits and characters beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 #: Distinct terms of the queries that are searched in one pass over the index.
 TERMS_PER_PASS = 50_000
 #: Strata whose bounds are computed together.
 STRATA_AT_ONCE = 256
+#: Texts whose terms are counted together.
+ROWS_AT_ONCE = 256
 
 INDEX_SCHEMA = "normaliser long, ids array<long>, terms array<long>, times array<int>, sizes array<int>, places array<int>"
 
@@ -47,11 +47,41 @@ def _lists(values: np.ndarray, stratum: np.ndarray, strata: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
 
 
-def _strata(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index rows of texts that come in order of their normaliser."""
+def _term_counts(text: pa.Array) -> np.ndarray:
+    """The number of terms in each text; 0 for null."""
+    counts = []
+    for at in range(0, len(text), ROWS_AT_ONCE):
+        data, offsets = words.text_buffer(text.slice(at, ROWS_AT_ONCE))
+        inside = words.WORDS_ONLY[data[offsets[0] : offsets[-1]]].view(bool)
+        starts = inside.copy()
+        starts[1:] &= ~inside[:-1]
+        filled = np.flatnonzero(np.diff(offsets))
+        first = offsets[filled] - offsets[0]
+        starts[first] = inside[first]
+        found = np.zeros(len(offsets) - 1, np.int64)
+        found[filled] = np.add.reduceat(starts, first, dtype=np.int64) if len(filled) else 0
+        counts.append(found)
+    return np.concatenate(counts) if counts else np.zeros(0, np.int64)
+
+
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts have terms, and how many terms they have."""
     for batch in batches:
-        ids, normaliser = (batch.column(k).to_numpy() for k in (0, 1))
-        for piece in words.pieces(batch.column(2), words.WORDS_ONLY):
+        counts = _term_counts(batch.column(1))
+        yield pa.RecordBatch.from_arrays([pa.array([np.count_nonzero(counts)]), pa.array([counts.sum()])], ["documents", "terms"])
+
+
+def _strata(batches: Iterator[pa.RecordBatch], documents: int, total: int) -> Iterator[pa.RecordBatch]:
+    """Index rows of some texts, given the numbers of all documents and terms."""
+    for batch in batches:
+        counts = _term_counts(batch.column(1))
+        # Whole numbers of any length, as the product may not fit 64 bits.
+        lengths, place = np.unique(counts, return_inverse=True)
+        normaliser = np.array([75 + 25 * n * documents // max(1, total) for n in lengths.tolist()], np.int64)[place]
+        order = np.argsort(normaliser, kind="stable")
+        order = order[counts[order] > 0]
+        ids, normaliser, texts = batch.column(0).to_numpy()[order], normaliser[order], batch.column(1).take(pa.array(order))
+        for piece in words.pieces(texts, words.WORDS_ONLY):
             rows = slice(piece.first_row, piece.first_row + piece.rows)
             first = run_starts(normaliser[rows])
             stratum_of_row = np.repeat(np.arange(len(first)), np.diff(first, append=piece.rows))
@@ -87,26 +117,16 @@ class Index(NamedTuple):
     documents: int  # with at least one term
 
 
-def term_count(text: Column) -> Column:
-    """The number of terms in a text; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(TERM)), F.lit(0)).cast("long")
-
-
 def build_index(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> Index:
     """Index the whole texts of a corpus.
 
-    Each partition of the input becomes a part of the index with strata of its own, so no
-    text is moved.  Rows without an id, and texts without a term, take no part.  Rows that
-    repeat an id count as documents of their own.
+    Strata are formed among the texts that a task reads together, so no text is moved.
+    Rows without an id, and texts without a term, take no part.  Rows that repeat an id
+    count as documents of their own.
     """
-    texts = documents.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), term_count(F.col(text_column)).alias("terms")
-    )
-    texts = texts.where("terms > 0")
-    n, total = texts.agg(F.count("*"), F.sum("terms")).first()
-    normaliser = F.expr(f"75 + (25 * terms * {n}L) div {total or 1}L")
-    ordered = texts.select("id", normaliser.alias("normaliser"), "text").sortWithinPartitions("normaliser")
-    return Index(work_table(ordered.mapInArrow(_strata, INDEX_SCHEMA), "index"), n)
+    texts = documents.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long"), text_column)
+    n, total = texts.mapInArrow(_sizes, "documents long, terms long").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("documents", "terms"))).first()
+    return Index(work_table(texts.mapInArrow(lambda batches: _strata(batches, n, total), INDEX_SCHEMA), "index"), n)
 
 
 class _Queries(NamedTuple):
@@ -141,7 +161,7 @@ def _in_passes(queries: DataFrame) -> Iterator[tuple[list, _Queries]]:
         np.add.at(times, (place, np.repeat(np.arange(len(ids)), [len(x) for x in lists])), 1)
         return ids, _Queries(terms, times)
 
-    for row in queries.toLocalIterator():
+    for row in queries.where(F.size("terms") > 0).toLocalIterator():
         own = np.array(row["terms"], np.int64)
         if ids and size + len(own) > TERMS_PER_PASS:
             yield block()
@@ -217,7 +237,7 @@ def search(index: Index, queries: DataFrame, most: int = 20, id_column: str = "i
     Queries that share an id with another text are ranked together.
     """
     spark = index.strata.sparkSession
-    rows = queries.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where(term_count(F.col("text")) > 0).distinct()
+    rows = queries.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).distinct()
     schema = "query long, score long, doc_id long"
     results = spark.createDataFrame([], f"{id_column} long, rank int, doc_id long, score long")
     for ids, block in _in_passes(rows.mapInArrow(_query_terms, "id long, terms array<long>")):
