@@ -5,6 +5,7 @@ from floorflow.functions.timecalc import (
     hour_start,
     int_avg,
     int_div,
+    micro_index,
     minute_index,
     minutes_between,
     add_minutes,
@@ -18,6 +19,7 @@ __all__ = [
     "hour_start",
     "int_avg",
     "int_div",
+    "micro_index",
     "minute_index",
     "minutes_between",
 ]

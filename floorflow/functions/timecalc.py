@@ -33,11 +33,23 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
     return minute_index(end) - minute_index(start)
 
 
+def micro_index(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to ``ts`` on the wall clock."""
+    seconds = (F.date_part(F.lit("SECOND"), _col(ts)) * F.lit(1_000_000)).cast("long")
+    return minute_index(ts) * F.lit(60_000_000) + seconds
+
+
 def add_minutes(ts: Column | str, minutes: Column | str) -> Column:
     """Shift a wall-clock time by a number of minutes, keeping ``TIMESTAMP_NTZ``."""
     return F.timestamp_add("MINUTE", _col(minutes), _col(ts))
 
 
+def wall_clock(instant: Column | str, zone: str) -> Column:
+    """What the clocks of ``zone`` show at an instant (a ``TIMESTAMP``), whatever the session's zone."""
+    since_1970 = F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), since_1970)
+
+
 def hour_start(ts: Column | str) -> Column:
     """The wall-clock hour that contains ``ts``, as ``TIMESTAMP_NTZ``."""
     t = _col(ts)

@@ -42,6 +42,20 @@ def upsert_duration(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return upsert(target, fresh.select(*cols), BUCKET)
 
 
+def differing_hours(stored: DataFrame, fresh: DataFrame, value: str) -> DataFrame:
+    """Hours whose stored value isn't what the log gives now.
+
+    Returns the bucket, ``finding, stored_value, fresh_value``.  ``finding`` is ``stale`` for
+    different values, ``not_stored`` for hours that only the log has, and ``not_in_log``
+    for those that only the store has.  Repeated stored rows count once.
+    """
+    old = stored.select(*BUCKET, F.col(value).cast("long").alias("stored_value")).distinct().withColumn("in_store", F.lit(True))
+    new = fresh.select(*BUCKET, F.col(value).cast("long").alias("fresh_value")).withColumn("in_log", F.lit(True))
+    both = old.join(new, BUCKET, "full").where(~F.col("stored_value").eqNullSafe(F.col("fresh_value")) | F.col("in_store").isNull() | F.col("in_log").isNull())
+    finding = F.when(F.col("in_store").isNull(), "not_stored").when(F.col("in_log").isNull(), "not_in_log").otherwise("stale")
+    return both.select(*BUCKET, finding.alias("finding"), "stored_value", "fresh_value")
+
+
 def new_cycles(recorded: DataFrame, fresh: DataFrame) -> DataFrame:
     """Fresh cycles of lots that have no recorded row yet (lot ids compared as exact text)."""
     return fresh.join(recorded.select("lot_id").distinct(), "lot_id", "left_anti").select(*CYCLE_COLUMNS)

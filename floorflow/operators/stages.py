@@ -35,6 +35,11 @@ def ends(events: DataFrame) -> DataFrame:
     return events.where(F.col("status") == 1)
 
 
+def stage_throughput_by_channel(events: DataFrame) -> DataFrame:
+    """End events and items finished per channel, stage and hour of the end."""
+    return ends(events).groupBy("channel", *BUCKET).agg(F.count("*").alias("ends"), F.sum(F.col("item_qty").cast("long")).alias("total_items"))
+
+
 def fold_stage_keys(events: DataFrame, lots: bool = True, stages: bool = True) -> DataFrame:
     """Replace ``lot_id`` and/or ``stage`` by their folded keys (case and trailing spaces ignored)."""
     out = events

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from floorflow.functions import fold_key
 from floorflow.operators import cycles as cyc
-from floorflow.operators import maintain, ordering, quality, quantiles, reports, routing, stages, wip
+from floorflow.operators import flow, maintain, ordering, quality, quantiles, reports, routing, stages, wip
 from floorflow.schema import EVENT_COLUMNS
 from floorflow.sources import store as st
 from floorflow.sources.tables import cut_lineage, new_work_dir, read_table
@@ -310,3 +310,30 @@ def stage_duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataF
 def lot_route_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lot: route stages finished, furthest finished stage, last event, cycle complete."""
     return quality.lot_route_progress(_events(spark, data_dir), _route(spark, data_dir))
+
+
+# Flow through the floor --------------------------------------------------------
+
+
+def stage_throughput_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items finished per channel, stage and hour."""
+    return stages.stage_throughput_by_channel(_events(spark, data_dir))
+
+
+def reconcile_hourly_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour whose stored throughput or duration differs from what the log gives."""
+    events, found = _events(spark, data_dir), []
+    for summary, fresh, value in (("throughput", stages.stage_throughput(events), "total_items"), ("duration", stages.stage_duration(events), "avg_minutes")):
+        stored = read_table(spark, data_dir, f"legacy_{summary}")
+        found.append(maintain.differing_hours(stored, fresh, value).select(F.lit(summary).alias("summary"), "*"))
+    return found[0].union(found[1])
+
+
+def lot_flow_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finished lot's cycle split into time being worked on and time waiting."""
+    return flow.lot_flow_efficiency(_events(spark, data_dir))
+
+
+def route_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes that finished lots took, with their number and mean cycle time."""
+    return flow.route_variants(_events(spark, data_dir), _route(spark, data_dir))

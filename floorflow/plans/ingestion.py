@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from floorflow.operators import ingest as ing
 from floorflow.operators import payloads
 from floorflow.plans import maintenance, planning
+from floorflow.schema import BUCKET, EVENT_COLUMNS
 from floorflow.sources import store as st
-from floorflow.sources.payloads import write_payloads
+from floorflow.sources.payloads import start_publisher, write_payloads
 from floorflow.sources.tables import cut_lineage, new_work_dir, read_table
+from floorflow.sources.versions import NextVersion, latest_version
+from floorflow.streaming import consumer
+from floorflow.streaming.jobs import message_stream
 
 PLANT_TZ = "America/Sao_Paulo"
 
@@ -135,3 +139,29 @@ def publish_planned_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def ingest_folded_keys(spark: SparkSession, data_dir: str, plant_tz: str = PLANT_TZ) -> DataFrame:
+    """Ingest the queued messages, with spellings that differ in case or trailing spaces taken as one key."""
+    store = new_work_dir(spark, "folded")
+    version = consumer.open_store(spark, store, read_table(spark, data_dir, "shop_events"), fold_keys=True)
+    messages = _messages(spark, data_dir).withColumn("queue_partition", F.lit(0)).withColumnRenamed("msg_offset", "queue_offset")
+    change = NextVersion(version)
+    consumer.ingest(change, messages, plant_tz, fold_keys=True)
+    return consumer.read_appended(change.commit()).select(*EVENT_COLUMNS)
+
+
+def stream_plan_to_summaries(spark: SparkSession, data_dir: str, plant_tz: str = PLANT_TZ) -> DataFrame:
+    """Publish the planned events of all lots to a message stream, consume it, and return the hourly figures.
+
+    Producer and consumer are streams of their own.  They share only the folder that the
+    messages pass through, and the consumer's store starts empty.
+    """
+    work = new_work_dir(spark, "plan-stream")
+    planning.interval_events(spark, data_dir).write.parquet(f"{work}/plan")
+    planned = spark.readStream.schema(spark.read.parquet(f"{work}/plan").schema).parquet(f"{work}/plan")
+    start_publisher(planned, f"{work}/topic", f"{work}/published", plant_tz).awaitTermination()
+    consumer.open_store(spark, f"{work}/store")
+    messages = message_stream(spark, f"{work}/topic", None)
+    consumer.start_consumer(spark, messages, f"{work}/store", f"{work}/consumed", plant_tz).awaitTermination()
+    version = latest_version(spark, f"{work}/store")
+    items, minutes = (version.read(name, consumer.SUMMARIES[name]) for name in ("stage_throughput", "stage_duration"))
+    return items.join(minutes, BUCKET, "full").select(*BUCKET, "total_items", "avg_minutes")
