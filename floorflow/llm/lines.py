@@ -1,12 +1,10 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are compared by their words, in lower case and without punctuation.  Equal ones
-fall together by hash.  The others become candidates if they share one of some runs of
-neighbouring words.  An edited word spoils no more runs than it is in, so when both lines
-give one run more than the allowed edits can spoil, the least in a common order, every pair
-within these edits shares one.  Candidates are linked if few edits of words turn one into
-the other and their 60-bit SimHashes are close; these are taken over the 16 different words
-with the least hashes, a sample that edits elsewhere in the line leave alone.  Of each
+fall together by hash.  For the others, five words are drawn from each line, by the greatest
+hashes, so that alike lines draw alike.  Where few words were edited, three of the five
+are mostly left, so each three of them form a block, and lines that share a block are
+candidates.  They are linked if few edits of words turn one into the other.  Of each
 connected group the first occurrence stays.  Everything is done with columns and joins.
 """
 
@@ -14,8 +12,10 @@ from __future__ import annotations
 
 import re
 import string
+from functools import reduce
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorflow.llm.components import linked_in_buckets
@@ -25,39 +25,24 @@ from floorflow.sources.tables import work_table
 LEAST_WORDS = 5
 #: Words that may be inserted, deleted or replaced per 100 of the longer line.
 MOST_EDITS_PERCENT = 15
-MOST_DIFFERENT_BITS = 12
-SAMPLED_WORDS = 16
-SKETCH_BITS = 60
-#: Words in a run for pairs whose longer line has up to 13 words, which allow one edit, and for
-#: longer pairs.  With runs of four, one edit could spoil all runs of a line of seven words.
-SHORT_RUN, LONG_RUN = 3, 4
-LEAST_EDITED, MOST_SHORT, LEAST_LONG = 6, 13, 12
+#: Shorter lines allow no edit.
+LEAST_EDITED = 6
+#: Words drawn from a line, and how many of them form a block.
+DRAWN_WORDS, BLOCK_WORDS = 5, 3
+#: Words with fewer letters are only drawn where others lack, as very many lines share them.
+LEAST_LETTERS = 4
+DRAWN = [f"drawn_{k}" for k in range(DRAWN_WORDS)]
 #: What separates words besides the blank; line ends stay.
 SEPARATORS = "[" + re.escape(string.punctuation + "\t\r\v\f") + "]"
 #: 1,024 characters that stand for words when lines are compared.
 ALPHABET = "".join(map(chr, range(0x400, 0x800)))
 
 
-def simhash(sample: str) -> Column:
-    """The bits set in more than half of the sampled word hashes, 60 of them.
-
-    Each of five sums counts twelve bits at once, in lanes of five bits.
-    """
-    ones = F.lit(sum(1 << lane for lane in range(0, SKETCH_BITS, 5)))
-    # Lifts every count above half of the words to at least 16, the lane's highest bit.
-    lift = (15 - F.floor(F.size(sample) / 2)) * ones
-    hashes = [F.coalesce(F.get(sample, F.lit(k)), F.lit(0)) for k in range(SAMPLED_WORDS)]
-    found = F.lit(0).cast("long")
-    for shift in range(5):
-        counts = sum((F.shiftrightunsigned(h, shift).bitwiseAND(ones) for h in hashes), lift)
-        found = found.bitwiseOR(F.shiftleft(F.shiftrightunsigned(counts, 4).bitwiseAND(ones), shift))
-    return found
-
-
 def _word_hashes(text: Column) -> Column:
-    """The word hashes of every line of a text."""
+    """The word hashes of every line of a text; those of short words are less than others."""
     lines = F.split(F.regexp_replace(F.lower(text), SEPARATORS, " "), "\n")
-    return F.transform(lines, lambda line: F.transform(F.array_remove(F.split(line, " "), ""), lambda w: F.xxhash64(w)))
+    code = lambda w: F.shiftleft((F.length(w) >= LEAST_LETTERS).cast("long"), 62).bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 2))
+    return F.transform(lines, lambda line: F.transform(F.array_remove(F.split(line, " "), ""), code))
 
 
 def has_long_line(text: Column) -> Column:
@@ -73,44 +58,31 @@ def _letters(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.get(alphabet, h.bitwiseAND(F.lit(len(ALPHABET) - 1)).cast("int"))), "")
 
 
-def _runs(letters: str, size: int) -> Column:
-    """The least runs of ``size`` words, one more than the edits allowed for the line can spoil.
-
-    A partner longer by ``more`` words may allow one edit more, but then as many edits
-    are insertions, and these spoil one run less each.
-    """
-    words = F.length(letters)
-    spoilt = F.greatest(*[size * F.floor((words + more) * MOST_EDITS_PERCENT / 100) - more for more in range(size)])
-    runs = F.transform(F.sequence(F.lit(1), words - size + 1), lambda at: F.substring(F.col(letters), at, F.lit(size)))
-    return F.slice(F.array_sort(F.array_distinct(runs)), 1, (spoilt + 1).cast("int"))
-
-
-def _buckets(letters: str) -> Column:
-    """The runs by which a line finds all lines within the allowed edits."""
-    words, none = F.length(letters), F.array().cast("array<string>")
-    short = F.when(words.between(LEAST_EDITED, MOST_SHORT), _runs(letters, SHORT_RUN)).otherwise(none)
-    return F.concat(short, F.when(words >= LEAST_LONG, _runs(letters, LONG_RUN)).otherwise(none))
+def _blocks() -> Column:
+    """A hash for every three of the words drawn from a line, or for all if it has fewer."""
+    few = reduce(lambda a, b: a & b, (F.col(w).isNull() for w in DRAWN[BLOCK_WORDS - 1 :]))
+    blocks = [F.when(F.col(block[-1]).isNotNull(), F.xxhash64(*block)) for block in combinations(DRAWN, BLOCK_WORDS)]
+    return F.array_compact(F.array(F.when(few, F.xxhash64(*DRAWN)), *blocks))
 
 
 def _similar(one: str, other: str) -> Column:
-    bits = F.bit_count(F.col(f"{one}.sketch").bitwiseXOR(F.col(f"{other}.sketch")))
     longer = F.greatest(F.length(f"{one}.letters"), F.length(f"{other}.letters"))
     most = F.floor(longer * MOST_EDITS_PERCENT / 100).cast("int")
-    apart = F.call_function("levenshtein", F.col(f"{one}.letters"), F.col(f"{other}.letters"), most)
-    return (bits <= MOST_DIFFERENT_BITS) & (apart >= 0)
+    return F.call_function("levenshtein", F.col(f"{one}.letters"), F.col(f"{other}.letters"), most) >= 0
 
 
 def compared_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """All lines of at least five words: ``id, text_hash, line, node, letters, sketch``.
+    """All lines of at least five words: ``id, text_hash, line, node, letters`` and the drawn words.
 
-    ``node`` is equal for equal lines; ``letters`` and ``sketch`` serve to compare others.
+    ``node`` is equal for equal lines; the other columns serve to compare others.
     """
     hashes = _word_hashes(F.col(text_column))
     rows = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.posexplode(hashes).alias("line", "hashes"))
     rows = rows.where(F.size("hashes") >= LEAST_WORDS)
-    sample = F.slice(F.sort_array(F.array_distinct("hashes")), 1, SAMPLED_WORDS)
-    rows = rows.select("id", "text_hash", "line", F.xxhash64("hashes").alias("node"), _letters(F.col("hashes")).alias("letters"), sample.alias("sample"))
-    return rows.withColumn("sketch", simhash("sample")).drop("sample")
+    drawn = F.slice(F.sort_array(F.array_distinct("hashes"), asc=False), 1, DRAWN_WORDS)
+    return rows.select("id", "text_hash", "line", F.xxhash64("hashes").alias("node"), _letters(F.col("hashes")).alias("letters"), drawn.alias("drawn")).select(
+        "id", "text_hash", "line", "node", "letters", *(F.get("drawn", F.lit(k)).cast("int").alias(w) for k, w in enumerate(DRAWN))
+    )
 
 
 def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -120,12 +92,13 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     """
     lines = work_table(compared_lines(documents, id_column, text_column), "lines")
 
-    distinct = lines.groupBy("node").agg(F.min("letters").alias("letters"))
-    members = work_table(distinct.select(F.explode(_buckets("letters")).alias("run"), "node").select(F.xxhash64("run").alias("bucket"), "node"), "runs")
-    shared = members.groupBy("bucket").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y").select("bucket").checkpoint()
-    members = members.join(shared, "bucket", "left_semi").checkpoint()
-    alike = lines.select("node", "sketch", "letters").join(members.select("node").distinct(), "node", "left_semi")
-    texts = alike.groupBy("node").agg(F.min("sketch").alias("sketch"), F.min("letters").alias("letters"))
+    distinct = lines.where(F.length("letters") >= LEAST_EDITED).select("node", *DRAWN).distinct()
+    members = distinct.select(F.explode(_blocks()).alias("bucket"), "node")
+    # Sorted by bucket, a line has company if the row before or after it is in the same one.
+    beside = Window.partitionBy("bucket").orderBy("node")
+    company = F.coalesce(F.lag("node").over(beside), F.lead("node").over(beside))
+    members = members.withColumn("company", company).where("company is not null").select("bucket", "node").checkpoint()
+    texts = lines.select("node", "letters").join(members.select("node").distinct(), "node", "left_semi").distinct()
     # A pair may be found in several buckets; links are made distinct afterwards.
     groups = linked_in_buckets(members, texts, _similar, lambda one, other: F.col(f"{one}.bucket"))
 

@@ -22,7 +22,7 @@ from floorflow.llm.decontamination import drop_leaking, find_leaks
 from floorflow.llm.fingerprints import fingerprint, likeness
 from floorflow.llm.language_model import score_against_wanted
 from floorflow.llm.licences import find_licences
-from floorflow.llm.lines import _similar, compared_lines, without_repeated_lines
+from floorflow.llm.lines import without_repeated_lines
 from floorflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from floorflow.llm.packing import pack_pieces, plan_packing, token_pieces
 from floorflow.llm.quality import score_quality, train_quality
@@ -100,21 +100,31 @@ def test_copies_leave_no_stubs(spark):
     assert found == {1: text, 4: rows[3][1], 5: "six - seven eight, nine ten", 6: None}
 
 
-def test_edited_lines_equal_brute_force(spark):
-    draw, rows = random.Random(3), []
-    for k in range(400):
+def edits(one: list[str], other: list[str]) -> int:
+    row = list(range(len(other) + 1))
+    for i, a in enumerate(one, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(other, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (a != b))
+    return row[-1]
+
+
+def test_edited_lines_are_found(spark):
+    """Pairs with as many edits as are allowed, found by plain edit distance of words."""
+    draw, rows, near = random.Random(3), [], set()
+    for k in range(2000):
         line = words(1000 + k, draw.randint(7, 50))
         rows.append((2 * k, " ".join(line)))
-        for _ in range(draw.randint(1, len(line) * 15 // 100)):
+        first = list(line)
+        for _ in range(len(line) * 15 // 100):
             at = draw.randrange(len(line))
-            line[at : at + draw.randint(0, 1)] = draw.choice([[], ["new"], [f"other{k}"]])
+            line[at : at + draw.randint(0, 1)] = draw.choice([[], [f"new{draw.randrange(10**9)}"], [draw.choice(first)]])
         rows.append((2 * k + 1, " ".join(line)))
-    documents = spark.createDataFrame(rows, TEXTS)
-    lines = compared_lines(documents).localCheckpoint()
-    pairs = lines.alias("one").join(lines.alias("other"), (F.col("one.id") < F.col("other.id")) & _similar("one", "other"))
-    repeated = {r[0] for r in pairs.select("other.id").collect()}
-    assert len(repeated) > 200
-    assert {r.doc_id for r in without_repeated_lines(documents).where("n_removed > 0").collect()} == repeated
+        if edits(first, line) <= max(len(first), len(line)) * 15 // 100:
+            near.add(2 * k + 1)
+    found = {r.doc_id for r in without_repeated_lines(spark.createDataFrame(rows, TEXTS)).where("n_removed > 0").collect()}
+    assert len(near) > 1800 and found <= near
+    assert len(found) >= 0.93 * len(near)
 
 
 def test_leaks_with_other_numbers_and_names(spark):
