@@ -81,7 +81,7 @@ def compared_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     rows = rows.where(F.size("hashes") >= LEAST_WORDS)
     drawn = F.slice(F.sort_array(F.array_distinct("hashes"), asc=False), 1, DRAWN_WORDS)
     return rows.select("id", "text_hash", "line", F.xxhash64("hashes").alias("node"), _letters(F.col("hashes")).alias("letters"), drawn.alias("drawn")).select(
-        "id", "text_hash", "line", "node", "letters", *(F.get("drawn", F.lit(k)).cast("int").alias(w) for k, w in enumerate(DRAWN))
+        "id", "text_hash", "line", "node", "letters", *(F.get("drawn", F.lit(k)).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias(w) for k, w in enumerate(DRAWN))
     )
 
 
