@@ -33,21 +33,27 @@ def root_paths(messages: DataFrame) -> DataFrame:
     ``messages`` has ``tree, message, parent``; returns ``tree, leaf, message, steps``,
     where ``steps`` counts replies from the message down to the leaf.  A message whose
     parent is null or absent is a root.  Messages that reply to each other in a circle
-    have no leaf and no path.
+    have no path, and neither have those below them.
     """
     nodes = messages.select("tree", "message", "parent")
     known = nodes.select("tree", F.col("message").alias("parent"))
     jumps = nodes.join(known, ["tree", "parent"], "left_semi").select("tree", "message", F.col("parent").alias("up")).checkpoint()
     replied = jumps.select("tree", F.col("up").alias("message"))
     paths = nodes.join(replied, ["tree", "message"], "left_anti").select("tree", F.col("message").alias("leaf"), "message", F.lit(0).alias("steps"))
-    reach = 1
-    while not jumps.isEmpty():
+    replies, reach = jumps, 1
+    longest = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
+    while reach <= longest and not jumps.isEmpty():
         further = paths.join(jumps, ["tree", "message"]).select("tree", "leaf", F.col("up").alias("message"), (F.col("steps") + reach).alias("steps"))
         paths = paths.union(further).checkpoint()
         onward = jumps.select("tree", F.col("message").alias("up"), F.col("up").alias("far"))
         jumps = jumps.join(onward, ["tree", "up"]).select("tree", "message", F.col("far").alias("up")).checkpoint()
         reach *= 2
-    return paths
+    if jumps.isEmpty():
+        return paths
+    # No path is longer than its tree, so what still leads upwards runs in a circle.
+    roots = nodes.join(replies, ["tree", "message"], "left_anti").select("tree", "message")
+    rooted = paths.join(roots, ["tree", "message"], "left_semi").select("tree", "leaf").distinct()
+    return paths.join(rooted, ["tree", "leaf"], "left_semi").select(*paths.columns)
 
 
 def format_conversations(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
