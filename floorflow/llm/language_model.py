@@ -1,117 +1,127 @@
 """Score documents by how much better a target model predicts them than a background model.
 
-Both models are word bigram models of the same form over one vocabulary.  Words and pairs
-are counted by their 64-bit hashes in tables, which grow with the corpus.  The
-background model counts all documents, the target model those marked as wanted.  For each
-word the difference of the two losses is taken; its mean is the document's score, and the
-lower it is, the more the text resembles the wanted ones.
+Both models are word bigram models of the same form over one vocabulary.  The background
+model counts all documents, the target model those marked as wanted.  For each word the
+difference of the two losses is taken; its mean is the document's score, and the lower it
+is, the more the text resembles the wanted ones.
+
+Words and pairs of words, here called grams, are counted by their 64-bit hashes.  Texts are
+dealt into chunks.  Every chunk lists its different grams once, in the order of their hashes,
+and sends each range of hashes to where that range is added up over all chunks.  The totals
+come back in the same order, without the grams.  So the tables grow with the corpus, but
+little more than the texts themselves is ever moved.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorflow.llm import words
-from floorflow.sources.tables import work_table
 
 #: Weight of the pair estimate, and words added to every count.
 PAIR_WEIGHT, ADDED = 0.5, 0.1
+#: Text that one task works on at a time; a longer text is a chunk of its own.
+CHUNK_BYTES = 8 << 20
 MODELS = ("wanted", "every")
+PARTS = "chunk long, range long, grams binary, wanted binary, every binary"
+TOTALS = "chunk long, range long, wanted binary, every binary"
 
 
-def _before(piece: words.Piece) -> np.ndarray:
-    """The hash of the word before each word in its text; 0 for a text's first word."""
-    before = np.zeros(len(piece.hashes), np.uint64)
-    before[1:] = piece.hashes[:-1]
-    before[piece.row_words[:-1][piece.row_words[:-1] < len(before)]] = 0
-    return before
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, hash of the word before (0 for a text's first word) and row of every word."""
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for piece in words.pieces(texts, words.WORDS_AND_MARKS):
+        first = piece.row_words[:-1]
+        before = np.concatenate([[np.uint64(0)], piece.hashes[:-1]])[: len(piece.hashes)]
+        before[first[first < len(before)]] = 0
+        found.append((piece.hashes, before, piece.first_row + np.repeat(np.arange(piece.rows), np.diff(piece.row_words))))
+    return tuple(np.concatenate(part) for part in zip(*found))
 
 
-def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that brings equal keys together, and where each run of them starts in it."""
-    order = np.lexsort(keys)
-    new = np.ones(len(order), bool)
-    new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
-    return order, np.flatnonzero(new)
+def _grams(own: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different words and pairs in order, and where each word and then each pair is among them."""
+    with np.errstate(over="ignore"):
+        pairs = words.mix(before * np.uint64(0xC6A4A7935BD1E995) + own)
+    return np.unique(np.concatenate([own, pairs]), return_inverse=True)
 
 
-def _count(batches: Iterator[pa.RecordBatch], pairs: bool) -> Iterator[pa.RecordBatch]:
-    """Counts of words, or of pairs of words, in all texts and in the wanted ones."""
+def _vocabulary(batches):
+    """The different words of each batch with their number in either model."""
     for batch in batches:
+        own, _, row = _words(batch.column(0))
         wanted = batch.column(1).to_numpy(zero_copy_only=False)
-        for piece in words.pieces(batch.column(0), words.WORDS_AND_MARKS):
-            if not len(piece.hashes):
-                continue
-            own = np.repeat(wanted[piece.first_row : piece.first_row + piece.rows].astype(np.int64), np.diff(piece.row_words))
-            keys = [piece.hashes, _before(piece)] if pairs else [piece.hashes]
-            order, first = _runs(*keys)
-            columns = [k[order][first].view(np.int64) for k in keys]
-            columns += [np.diff(first, append=len(order)), np.add.reduceat(own[order], first)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", *["before"] * pairs, "every", "wanted"])
-
+        seen, at = np.unique(own, return_inverse=True)
+        counts = [np.bincount(at, w, len(seen)).astype(np.int64) for w in (wanted[row].astype(float), None)]
+        yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), *map(pa.array, counts)], ["word", *MODELS])
 
-def _text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different pairs of each text with their number, and one row with number 0 per text.
 
-    That row has the text's id, and its key in place of a pair, which spreads these rows.
-    """
-    for batch in batches:
-        keys = batch.column(1).to_numpy(zero_copy_only=False)
-        for piece in words.pieces(batch.column(2), words.WORDS_AND_MARKS):
-            own = keys[piece.first_row : piece.first_row + piece.rows]
-            none = np.zeros(piece.rows, np.int64)
-            columns = [batch.column(0).slice(piece.first_row, piece.rows), pa.array(own), pa.array(own), pa.array(none), pa.array(none)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "text", "word", "before", "n"])
-            row = np.repeat(np.arange(piece.rows), np.diff(piece.row_words))
-            before = _before(piece)
-            order, first = _runs(piece.hashes, before, row)
-            at = order[first]
-            columns = [own[row[at]], piece.hashes[at].view(np.int64), before[at].view(np.int64), np.diff(first, append=len(order))]
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(at), pa.int64()), *(pa.array(c) for c in columns)], ["id", "text", "word", "before", "n"])
-
-
-def _pair_losses(marked: DataFrame) -> DataFrame:
-    """Negative log probability of the second word of every pair after the first, by model."""
-    schema = "every long, wanted long"
-    sums = [F.sum(m).alias(m) for m in MODELS]
-    seen = work_table(marked.mapInArrow(lambda b: _count(b, False), f"word long, {schema}").groupBy("word").agg(*sums), "words")
-    total = seen.agg(F.count("*").alias("n"), *(F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MODELS)).first()
-    pairs = marked.mapInArrow(lambda b: _count(b, True), f"word long, before long, {schema}").groupBy("word", "before").agg(*sums)
-    own = seen.select("word", *((F.col(m) + ADDED).alias(f"{m}_alone") for m in MODELS))
-    former = seen.select(F.col("word").alias("before"), *(F.col(m).alias(f"{m}_before") for m in MODELS))
-    joined = pairs.join(own, "word").join(former, "before", "left")
-    losses = []
+def _add_up(parts: pa.Table) -> pa.Table:
+    """Totals over all chunks of the grams in one range, for each chunk in its own order."""
+    grams = [np.frombuffer(g, np.uint64) for g in parts["grams"].to_pylist()]
+    seen, at = np.unique(np.concatenate(grams), return_inverse=True)
+    ends = np.cumsum([len(g) for g in grams])[:-1]
+    columns = [parts["chunk"], parts["range"]]
     for m in MODELS:
-        alone = F.col(f"{m}_alone") / F.lit(max(ADDED, total[m] + ADDED * total["n"]))
-        # At the start of a text, every word seen there counts as certain.
-        together = F.least(F.lit(1.0), F.col(m) / F.greatest(F.lit(1), F.coalesce(f"{m}_before", m)))
-        losses.append((-F.log(PAIR_WEIGHT * together + (1 - PAIR_WEIGHT) * alone)).alias(m))
-    return joined.select(F.xxhash64("word", "before").alias("pair"), *losses)
+        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in parts[m].to_pylist()])
+        total = np.zeros(len(seen), np.int64)
+        np.add.at(total, at, counts)
+        columns.append(pa.array([t.tobytes() for t in np.split(total[at], ends)], pa.binary()))
+    return pa.table(columns, ["chunk", "range", *MODELS])
 
 
 def score_against_wanted(documents: DataFrame, wanted: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Cross-entropy difference of every document.
 
     ``wanted`` holds the ids of the documents that the target model learns from.  Returns
-    ``id_column, n_words, target_loss, background_loss, score`` with mean losses per word;
-    they are 0 for texts that are null, empty or blank.
+    ``id_column, n_words, target_loss, background_loss, score`` with mean losses per word,
+    one row per document, repeated ones included.  All are 0 for texts that are null, empty
+    or blank, and there are no rows for an empty table.
     """
     chosen = wanted.select(F.col(id_column).alias("_wanted")).distinct()
     marked = documents.join(chosen, F.col(id_column) == F.col("_wanted"), "left")
-    losses = _pair_losses(marked.select(text_column, F.col("_wanted").isNotNull().alias("wanted")))
-
-    id_, text = F.col(id_column).cast("long"), F.col(text_column)
-    texts = documents.select(id_.alias("id"), F.xxhash64(id_, text).alias("key"), text.alias("text"))
-    found = texts.mapInArrow(_text_pairs, "id long, text long, word long, before long, n long")
-    found = found.select("id", "text", F.xxhash64("word", "before").alias("pair"), "n").join(losses, "pair", "left")
-    # Rows that repeat both id and text come together here and are told apart again below.
-    copies = F.count_if(F.col("n") == 0)
-    means = [F.coalesce(F.sum(F.col("n") * F.col(m)) / F.greatest(F.lit(1), F.sum("n")), F.lit(0.0)).alias(f"{name}_loss") for m, name in zip(MODELS, ("target", "background"))]
-    scores = found.groupBy("text").agg(F.max("id").alias(id_column), copies.alias("copies"), (F.sum("n") / copies).cast("long").alias("n_words"), *means)
-    scores = scores.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return scores.select(id_column, "n_words", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))
+    marked = marked.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.col("_wanted").isNotNull().alias("wanted"))
+    blank = F.trim(F.coalesce("text", F.lit(""))) == ""
+    filled = marked.where(~blank)
+
+    vocabulary = filled.select("text", "wanted").mapInArrow(_vocabulary, "word long, wanted long, every long").groupBy("word").agg(*(F.sum(m).alias(m) for m in MODELS))
+    size = vocabulary.agg(F.count("*").alias("n"), *(F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MODELS)).first()
+    everything = {m: max(ADDED, size[m] + ADDED * size["n"]) for m in MODELS}
+    chunks = 1 + (filled.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CHUNK_BYTES
+
+    def list_grams(texts: pa.Table) -> pa.Table:
+        own, before, row = _words(texts["text"].combine_chunks())
+        grams, at = _grams(own, before)
+        marks = np.tile(texts["wanted"].to_numpy()[row].astype(float), 2)
+        counts = [np.bincount(at, w, len(grams)).astype(np.uint32) for w in (marks, None)]
+        ranges = (grams >> np.uint64(32)) * np.uint64(chunks) >> np.uint64(32)
+        first = np.flatnonzero(np.diff(ranges, prepend=np.uint64(chunks)))
+        split = lambda values: pa.array([v.tobytes() for v in np.split(values, first[1:])][: len(first)], pa.binary())
+        columns = [pa.array(np.full(len(first), texts["chunk"][0].as_py())), pa.array(ranges[first].astype(np.int64)), *map(split, (grams, *counts))]
+        return pa.table(columns, ["chunk", "range", "grams", *MODELS])
+
+    def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        own, before, row = _words(texts["text"].combine_chunks())
+        _, at = _grams(own, before)
+        word, pair = at[: len(own)], at[len(own) :]
+        former = np.concatenate([[0], word[:-1]])[: len(word)]
+        totals, n = totals.sort_by("range"), np.bincount(row, minlength=len(texts))
+        losses = []
+        for m in MODELS:
+            count = np.frombuffer(b"".join(totals[m].to_pylist()), np.int64)
+            # At the start of a text, every word seen there counts as certain.
+            together = np.minimum(1, count[pair] / np.where(before == 0, 1, np.maximum(1, count[former])))
+            alone = (count[word] + ADDED) / everything[m]
+            loss = -np.log(PAIR_WEIGHT * together + (1 - PAIR_WEIGHT) * alone)
+            losses.append(np.bincount(row, loss, len(texts)) / np.maximum(1, n))
+        return pa.table([texts["id"], pa.array(n), *map(pa.array, losses)], ["id", "n_words", "target_loss", "background_loss"])
+
+    # Both uses of the dealt texts read the same shuffled files.
+    dealt = filled.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks))).groupBy("chunk")
+    totals = dealt.applyInArrow(list_grams, PARTS).groupBy("range").applyInArrow(_add_up, TOTALS)
+    scored = dealt.cogroup(totals.groupBy("chunk")).applyInArrow(score, "id long, n_words long, target_loss double, background_loss double")
+    none = marked.where(blank).select("id", F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("target_loss"), F.lit(0.0).alias("background_loss"))
+    losses = scored.union(none).withColumnRenamed("id", id_column)
+    return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -273,3 +273,10 @@ modification, are permitted provided that the following conditions are met:\n
     rows = [(1, mit), (2, bsd), (3, split), (4, within), *((k, " ".join(words(k, 80))) for k in range(10, 60))]
     found = {(r.doc_id, r.paragraph, r.family, r.notice.count("\n")) for r in find_licences(spark.createDataFrame(rows, TEXTS)).collect()}
     assert found == {(1, 4, "mit", 1), (2, 2, "bsd", 1), (4, 2, "bsd", 1)}
+
+
+def test_language_model_without_texts(spark):
+    docs = spark.createDataFrame([(1, None), (1, None), (2, ""), (3, " \n\t")], TEXTS)
+    found = score_against_wanted(docs, docs.select("doc_id")).collect()
+    assert sorted(tuple(r) for r in found) == [(k, 0, 0.0, 0.0, 0.0) for k in (1, 1, 2, 3)]
+    assert score_against_wanted(docs.limit(0), docs.select("doc_id")).count() == 0
