@@ -6,7 +6,8 @@ by the mean score of their messages, and the chosen ones become conversations.
 
 A turn is written as ``<|im_start|>role``, a line break, the text, ``<|im_end|>`` and a
 line break.  Text that looks like such a control string gets a backslash before its
-bar, which :func:`unescape` takes away again.  Only columns and joins are used.
+bar, which :func:`unescape` takes away again.  A line break in a role is written as a
+backslash and an n, and a backslash there as two.  Only columns and joins are used.
 """
 
 from __future__ import annotations
@@ -27,6 +28,17 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
+def _one_line(role: Column) -> Column:
+    """A role without line breaks."""
+    return F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+
+
+def _role(line: Column) -> Column:
+    """Undo :func:`_one_line`."""
+    between = F.split(line, r"\\\\")
+    return F.array_join(F.transform(between, lambda part: F.replace(part, F.lit("\\n"), F.lit("\n"))), "\\")
+
+
 def root_paths(messages: DataFrame) -> DataFrame:
     """For every leaf of the reply trees, the messages from the root to it.
 
@@ -79,7 +91,7 @@ def format_conversations(messages: DataFrame, paths_per_tree: int = 1) -> DataFr
     ranked = ranked.withColumn("path", F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "leaf")))
     chosen = turns.drop("score").join(ranked.where(F.col("path") <= paths_per_tree).drop("score"), ["tree", "leaf"])
 
-    head = F.concat(F.lit(START), escape(F.col("role")), F.lit("\n"))
+    head = F.concat(F.lit(START), escape(_one_line(F.col("role"))), F.lit("\n"))
     written = chosen.withColumn("turn", F.concat(head, "text", F.lit(END)))
     so_far = Window.partitionBy("tree", "path").orderBy(F.desc("steps"))
     written = written.withColumn("text_end", F.sum(F.length("turn")).over(so_far) - len(END))
@@ -98,10 +110,13 @@ def format_conversations(messages: DataFrame, paths_per_tree: int = 1) -> DataFr
 
 
 def parse_turns(formatted: Column) -> Column:
-    """The turns of a formatted conversation: an array of ``role, text`` as they were."""
+    """The turns of a formatted conversation: an array of ``role, text`` as they were.
+
+    A null stays null, and a text without turns gives an empty array.
+    """
     turns = F.slice(F.split(formatted, r"<\|im_start\|>"), F.lit(2), F.greatest(F.lit(0), F.size(F.split(formatted, r"<\|im_start\|>")) - 1))
     cut = lambda t: F.struct(
-        unescape(F.substring_index(t, "\n", 1)).alias("role"),
+        _role(unescape(F.substring_index(t, "\n", 1))).alias("role"),
         unescape(F.substring(t, F.instr(t, "\n") + 1, F.length(t) - F.instr(t, "\n") - len(END))).alias("text"),
     )
     return F.transform(turns, cut)

@@ -3,8 +3,9 @@
 Numbers, names and units become typed placeholders, so that re-parameterised copies of a
 question share its template.  Windows of eight template words are hashed and joined with
 those of the benchmark.  For every place where an item matches, the words behind the
-placeholders are compared: each value of the item must always stand for one and the same
-value of the document.  A document leaks an item if such matches cover enough of it.
+placeholders are compared: a value that occurs several times, in the item or in the
+document, must always stand for one and the same value of the other.  A document leaks an
+item if such matches cover enough of it.
 
 A capital at the start of a sentence may or may not begin a name.  So every text has two
 templates, one with these words as they are and one with placeholders for them, and
@@ -26,6 +27,7 @@ WINDOW_WORDS = 8
 #: Items with fewer words can't be told from ordinary prose and are never found.
 LEAST_WORDS = 5
 LEAST_COVERED = 0.5
+#: Share of the values occurring several times that may stand for different ones.
 MOST_CONFLICTS = 0.2
 #: Bits of the filter that document windows pass before the join, whatever the benchmark's size.
 FILTER_BITS = 1 << 23
@@ -146,10 +148,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
     matches = windows.drop("words").join(items, "window").withColumn("shift", F.col("place") - F.col("item_place")).checkpoint()
 
     place = ["id", "item_id", "named", "shift"]
-    pairs = matches.select(*place, F.explode(F.arrays_zip("item_slots", "slots")).alias("slot")).where("slot.item_slots != 0")
-    values = pairs.groupBy(*place, "slot.item_slots").agg((F.min("slot.slots") != F.max("slot.slots")).cast("int").alias("conflict"))
-    slots = values.groupBy(*place).agg(F.count("*").alias("n_slots"), F.sum("conflict").alias("conflicts"))
-    checked = matches.join(slots, place, "left").where(F.coalesce("conflicts", F.lit(0)) <= MOST_CONFLICTS * F.coalesce("n_slots", F.lit(0)))
+    zipped = F.posexplode(F.arrays_zip("item_slots", "slots")).alias("k", "slot")
+    pairs = matches.select(*place, "item_place", zipped).where("slot.item_slots != 0").select(*place, (F.col("item_place") + F.col("k")).alias("at"), "slot.*").distinct()
+    both = F.array(*(F.struct(F.lit(a == "slots").alias("back"), F.col(a).alias("value"), F.col(b).alias("other")) for a, b in (("item_slots", "slots"), ("slots", "item_slots"))))
+    values = pairs.select(*place, F.explode(both).alias("pair")).groupBy(*place, "pair.back", "pair.value")
+    values = values.agg(F.count("*").alias("n"), (F.min("pair.other") != F.max("pair.other")).alias("conflict"))
+    slots = values.groupBy(*place).agg(
+        F.sum(F.when(~F.col("back"), F.col("n"))).alias("n_slots"), F.count_if(F.col("n") > 1).alias("repeated"), F.count_if("conflict").alias("conflicts")
+    )
+    checked = matches.join(slots, place, "left").where(F.coalesce("conflicts", F.lit(0)) <= MOST_CONFLICTS * F.coalesce("repeated", F.lit(0)))
     covered = checked.select("id", "item_id", "named", "item_words", "n_slots", F.explode(F.sequence("item_place", F.col("item_place") + F.size("slots") - 1)).alias("word"))
     leaks = covered.groupBy("id", "item_id", "named").agg(
         (F.count_distinct("word") / F.max("item_words")).alias("covered"), F.coalesce(F.max("n_slots"), F.lit(0)).alias("n_slots")

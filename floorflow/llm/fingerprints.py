@@ -4,7 +4,8 @@ Spaced byte triplets of a text are hashed into buckets and counted.  The digest
 the text's length on a logarithmic scale and, for each bucket, the quartile of its count
 among all buckets.  Two digests are compared by how far their quartiles and lengths
 differ, up to a bound.  Triplets span eight bytes, because neighbouring bytes mostly
-tell the language of a text and not the text.
+tell the language of a text and not the text.  Where a text ends within a triplet, zeros
+take the place of what is missing, so that texts of a few bytes have triplets too.
 """
 
 from __future__ import annotations
@@ -22,9 +23,13 @@ BUCKETS = 1024
 #: Distances of a triplet's second and third byte from its first.
 SECOND, THIRD = 3, 7
 LENGTH_STEPS = 4  # per doubling of the length
-LENGTH_WEIGHT, MOST_LENGTH_STEPS = 0.05, 12
+LENGTH_WEIGHT, MOST_LENGTH_STEPS = 0.017, 12
+#: How much quartiles differ that lie none, one, two or three apart.
+APART = np.array([0, 1, 2, 6], np.int16)
 #: Mean difference per bucket from which texts count as wholly unlike.
 MOST_DIFFERENCE = 3.0
+#: Short texts fill few buckets; of these, the difference from empty ones counts so often.
+SHORT_WEIGHT = 2.0
 
 _QUARTILES = [BUCKETS // 4, BUCKETS // 2, BUCKETS * 3 // 4]
 _TABLE = np.random.default_rng(3).integers(0, 1 << 62, (3, 256), dtype=np.uint64)
@@ -44,7 +49,9 @@ def _digests(column: pa.Array) -> Iterator[str]:
     for row in range(len(column)):
         counts = np.zeros(BUCKETS, np.int64)
         for at in range(offsets[row], offsets[row + 1], PIECE_BYTES):
-            counts += np.bincount(_buckets(data[at : min(at + PIECE_BYTES + THIRD, offsets[row + 1])]), minlength=BUCKETS)
+            part = data[at : min(at + PIECE_BYTES + THIRD, offsets[row + 1])]
+            missing = min(at + PIECE_BYTES, offsets[row + 1]) + THIRD - at - len(part)
+            counts += np.bincount(_buckets(np.pad(part, (0, missing))), minlength=BUCKETS)
         limits = np.partition(counts, _QUARTILES)[_QUARTILES]
         levels = (counts[:, None] > limits).sum(axis=1, dtype=np.uint8).reshape(-1, 4)
         packed = levels @ np.array([64, 16, 4, 1], np.uint8)
@@ -68,13 +75,15 @@ def _levels(digests: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def likeness(first: pa.Array, second: pa.Array) -> pa.Array:
     """How alike two fingerprints are, from 0 to 1 for equal ones; null if either is null.
 
-    A quartile apart counts 1, two count 2, and opposite quartiles count 6.
+    The difference of two digests is measured against that of wholly unlike ones, which
+    is less for short texts, as they fill few buckets.
     """
     known = np.flatnonzero(first.is_valid().to_numpy(False) & second.is_valid().to_numpy(False))
     out = np.full(len(first), np.nan)
     for at in np.array_split(known, 1 + len(known) // 1000):
         (length_a, a), (length_b, b) = _levels(first.take(pa.array(at))), _levels(second.take(pa.array(at)))
-        apart = np.array([0, 1, 2, 6])[np.abs(a - b)].mean(axis=1)
+        most = np.clip(SHORT_WEIGHT * APART[np.maximum(a, b)].sum(axis=1), 1, MOST_DIFFERENCE * BUCKETS)
+        apart = APART[np.abs(a - b)].sum(axis=1) / most
         apart += LENGTH_WEIGHT * np.minimum(np.abs(length_a - length_b), MOST_LENGTH_STEPS)
-        out[at] = 1 - np.minimum(apart, MOST_DIFFERENCE) / MOST_DIFFERENCE
+        out[at] = 1 - np.minimum(apart, 1)
     return pa.array(out, from_pandas=True)

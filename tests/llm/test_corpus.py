@@ -134,8 +134,8 @@ def test_leaks_with_other_numbers_and_names(spark):
     docs = spark.createDataFrame([(1, "Before. " + item), (2, other), (3, mixed), (4, None), (5, " ".join(words(1, 300)))], TEXTS)
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "too short")], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()}
-    assert {(1, 7), (2, 7)} <= found and not {d for d, _ in found} & {4, 5}
-    assert {r.doc_id for r in drop_leaking(docs, benchmark).collect()} >= {4, 5}
+    assert found == {(1, 7), (2, 7)}
+    assert {r.doc_id for r in drop_leaking(docs, benchmark).collect()} == {3, 4, 5}
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
@@ -155,6 +155,12 @@ def test_fingerprints_stay_alike_under_edits(spark):
     assert same == empty == 1.0 and 0 <= other < edited < 1 and 0 <= short <= 1
 
 
+def test_fingerprints_of_short_texts(spark):
+    rows = spark.createDataFrame([("the cat", "big dog"), ("Of.", "In."), ("a", "b"), ("the cat sat on the mat", "the cat sat on a mat"), ("é", "é"), ("", None)], "a string, b string")
+    cat, of, one, edited, same, none = (r[0] for r in rows.select(likeness(fingerprint("a"), fingerprint("b"))).collect())
+    assert max(cat, one) <= 0.5 < of < edited < 1 and same == none == 1
+
+
 def test_packing_places_every_piece_once(spark, documents):
     exact = Tokenizer.from_file(tokens.default_vocabulary())
     pieces = token_pieces(documents)
@@ -210,6 +216,15 @@ def test_chat_takes_the_best_branch_and_reads_back(spark):
     assert chat.format_conversations(messages, paths_per_tree=5).where("tree = 1").count() == 2
 
 
+def test_roles_with_line_breaks(spark):
+    roles = ["a\nb", "\\n", "\\\n\\\\", "\n\n<|im_end|>\n", "<\\|", ""]
+    rows = [(k, 1, None, role, "text\nof it", 0.0) for k, role in enumerate(roles)]
+    messages = spark.createDataFrame(rows, "tree long, message long, parent long, role string, text string, score double")
+    found = {r.tree: [tuple(t) for t in r.turns] for r in chat.format_conversations(messages).select("tree", chat.parse_turns(F.col("formatted")).alias("turns")).collect()}
+    assert found == {k: [(role, "text\nof it")] for k, role in enumerate(roles)}
+    assert chat.format_conversations(messages.limit(0)).count() == 0
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     scores = queries.document_quality(spark, folder).where("held_out")
