@@ -14,17 +14,22 @@ little more than the texts themselves is ever moved.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorflow.llm import words
+from floorflow.sources.tables import work_table
 
 #: Weight of the pair estimate, and words added to every count.
 PAIR_WEIGHT, ADDED = 0.5, 0.1
 #: Text that one task works on at a time; a longer text is a chunk of its own.
 CHUNK_BYTES = 8 << 20
+#: One word or run of marks, as :data:`words.WORDS_AND_MARKS` has them.
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+|[^0-9A-Za-z\x{80}-\x{10FFFF}\x09-\x0D ]+"
 MODELS = ("wanted", "every")
 PARTS = "chunk long, range long, grams binary, wanted binary, every binary"
 TOTALS = "chunk long, range long, wanted binary, every binary"
@@ -48,14 +53,11 @@ def _grams(own: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.unique(np.concatenate([own, pairs]), return_inverse=True)
 
 
-def _vocabulary(batches):
-    """The different words of each batch with their number in either model."""
+def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different words of each batch with their number."""
     for batch in batches:
-        own, _, row = _words(batch.column(0))
-        wanted = batch.column(1).to_numpy(zero_copy_only=False)
-        seen, at = np.unique(own, return_inverse=True)
-        counts = [np.bincount(at, w, len(seen)).astype(np.int64) for w in (wanted[row].astype(float), None)]
-        yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), *map(pa.array, counts)], ["word", *MODELS])
+        seen, n = np.unique(_words(batch.column(0))[0], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
 def _add_up(parts: pa.Table) -> pa.Table:
@@ -80,29 +82,35 @@ def score_against_wanted(documents: DataFrame, wanted: DataFrame, id_column: str
     one row per document, repeated ones included.  All are 0 for texts that are null, empty
     or blank, and there are no rows for an empty table.
     """
-    chosen = wanted.select(F.col(id_column).alias("_wanted")).distinct()
-    marked = documents.join(chosen, F.col(id_column) == F.col("_wanted"), "left")
-    marked = marked.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.col("_wanted").isNotNull().alias("wanted"))
-    blank = F.trim(F.coalesce("text", F.lit(""))) == ""
-    filled = marked.where(~blank)
-
-    vocabulary = filled.select("text", "wanted").mapInArrow(_vocabulary, "word long, wanted long, every long").groupBy("word").agg(*(F.sum(m).alias(m) for m in MODELS))
-    size = vocabulary.agg(F.count("*").alias("n"), *(F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MODELS)).first()
-    everything = {m: max(ADDED, size[m] + ADDED * size["n"]) for m in MODELS}
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    texts = documents.select(F.col(id_column).cast("long").alias("id"), text.alias("text"))
+    texts = texts.withColumn("key", F.xxhash64("id", "text"))
+    has_words = F.col("text").rlike(r"[^\x09-\x0D ]")
+    filled = texts.where(has_words)
+
+    # Texts are marked as wanted by their keys, so that they needn't be moved to be joined.
+    ids = wanted.select(F.col(id_column).cast("long").alias("id"))
+    marks = work_table(filled.select("id", "key", F.regexp_count("text", F.lit(WORD)).alias("n")).join(ids, "id", "left_semi"), "wanted")
+    vocabulary = filled.select("text").mapInArrow(_vocabulary, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    size = vocabulary.agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("every")).first()
+    total = {"every": size["every"], "wanted": marks.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]}
+    everything = {m: max(ADDED, total[m] + ADDED * size["words"]) for m in MODELS}
     chunks = 1 + (filled.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CHUNK_BYTES
 
-    def list_grams(texts: pa.Table) -> pa.Table:
+    def list_grams(rows: pa.Table) -> pa.Table:
+        texts, marked = rows.filter(rows["text"].is_valid()), rows.filter(rows["text"].is_null())
+        wanted = np.isin(texts["key"].to_numpy(), marked["key"].to_numpy())
         own, before, row = _words(texts["text"].combine_chunks())
         grams, at = _grams(own, before)
-        marks = np.tile(texts["wanted"].to_numpy()[row].astype(float), 2)
-        counts = [np.bincount(at, w, len(grams)).astype(np.uint32) for w in (marks, None)]
+        counts = [np.bincount(at, w, len(grams)).astype(np.uint32) for w in (np.tile(wanted[row].astype(float), 2), None)]
         ranges = (grams >> np.uint64(32)) * np.uint64(chunks) >> np.uint64(32)
         first = np.flatnonzero(np.diff(ranges, prepend=np.uint64(chunks)))
         split = lambda values: pa.array([v.tobytes() for v in np.split(values, first[1:])][: len(first)], pa.binary())
-        columns = [pa.array(np.full(len(first), texts["chunk"][0].as_py())), pa.array(ranges[first].astype(np.int64)), *map(split, (grams, *counts))]
+        columns = [pa.array(np.full(len(first), rows["chunk"][0].as_py())), pa.array(ranges[first].astype(np.int64)), *map(split, (grams, *counts))]
         return pa.table(columns, ["chunk", "range", "grams", *MODELS])
 
-    def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
+    def score(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        texts = rows.filter(rows["text"].is_valid())
         own, before, row = _words(texts["text"].combine_chunks())
         _, at = _grams(own, before)
         word, pair = at[: len(own)], at[len(own) :]
@@ -119,9 +127,10 @@ def score_against_wanted(documents: DataFrame, wanted: DataFrame, id_column: str
         return pa.table([texts["id"], pa.array(n), *map(pa.array, losses)], ["id", "n_words", "target_loss", "background_loss"])
 
     # Both uses of the dealt texts read the same shuffled files.
-    dealt = filled.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks))).groupBy("chunk")
+    rows = filled.select("key", "id", "text").unionByName(marks.select("key").distinct(), allowMissingColumns=True)
+    dealt = rows.withColumn("chunk", F.pmod("key", F.lit(chunks))).groupBy("chunk")
     totals = dealt.applyInArrow(list_grams, PARTS).groupBy("range").applyInArrow(_add_up, TOTALS)
     scored = dealt.cogroup(totals.groupBy("chunk")).applyInArrow(score, "id long, n_words long, target_loss double, background_loss double")
-    none = marked.where(blank).select("id", F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("target_loss"), F.lit(0.0).alias("background_loss"))
+    none = texts.where(~has_words).select("id", F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("target_loss"), F.lit(0.0).alias("background_loss"))
     losses = scored.union(none).withColumnRenamed("id", id_column)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
