@@ -27,7 +27,7 @@ from floorflow.sources.tables import work_table
 #: Weight of the pair estimate, and words added to every count.
 PAIR_WEIGHT, ADDED = 0.5, 0.1
 #: Text that one task works on at a time; a longer text is a chunk of its own.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 #: One word or run of marks, as :data:`words.WORDS_AND_MARKS` has them.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+|[^0-9A-Za-z\x{80}-\x{10FFFF}\x09-\x0D ]+"
 MODELS = ("wanted", "every")
@@ -35,6 +35,19 @@ PARTS = "chunk long, range long, grams binary, wanted binary, every binary"
 TOTALS = "chunk long, range long, wanted binary, every binary"
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: those of equal weight lie together and are compressed."""
+    weights = values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T
+    return len(values).to_bytes(8, "little") + pa.compress(weights.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    """Undo :func:`_packed`."""
+    n = int.from_bytes(data[:8], "little")
+    weights = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(weights.reshape(8, n).T).view(np.uint64).ravel()
+
+
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, hash of the word before (0 for a text's first word) and row of every word."""
     found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
@@ -62,15 +75,15 @@ def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _add_up(parts: pa.Table) -> pa.Table:
     """Totals over all chunks of the grams in one range, for each chunk in its own order."""
-    grams = [np.frombuffer(g, np.uint64) for g in parts["grams"].to_pylist()]
+    grams = [np.cumsum(_unpacked(g), dtype=np.uint64) for g in parts["grams"].to_pylist()]
     seen, at = np.unique(np.concatenate(grams), return_inverse=True)
     ends = np.cumsum([len(g) for g in grams])[:-1]
     columns = [parts["chunk"], parts["range"]]
     for m in MODELS:
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in parts[m].to_pylist()])
-        total = np.zeros(len(seen), np.int64)
+        counts = np.concatenate([_unpacked(c) for c in parts[m].to_pylist()])
+        total = np.zeros(len(seen), np.uint64)
         np.add.at(total, at, counts)
-        columns.append(pa.array([t.tobytes() for t in np.split(total[at], ends)], pa.binary()))
+        columns.append(pa.array([_packed(t) for t in np.split(total[at], ends)], pa.binary()))
     return pa.table(columns, ["chunk", "range", *MODELS])
 
 
@@ -102,11 +115,14 @@ def score_against_wanted(documents: DataFrame, wanted: DataFrame, id_column: str
         wanted = np.isin(texts["key"].to_numpy(), marked["key"].to_numpy())
         own, before, row = _words(texts["text"].combine_chunks())
         grams, at = _grams(own, before)
-        counts = [np.bincount(at, w, len(grams)).astype(np.uint32) for w in (np.tile(wanted[row].astype(float), 2), None)]
+        counts = [np.bincount(at, w, len(grams)) for w in (np.tile(wanted[row].astype(float), 2), None)]
         ranges = (grams >> np.uint64(32)) * np.uint64(chunks) >> np.uint64(32)
         first = np.flatnonzero(np.diff(ranges, prepend=np.uint64(chunks)))
-        split = lambda values: pa.array([v.tobytes() for v in np.split(values, first[1:])][: len(first)], pa.binary())
-        columns = [pa.array(np.full(len(first), rows["chunk"][0].as_py())), pa.array(ranges[first].astype(np.int64)), *map(split, (grams, *counts))]
+        # Of sorted hashes, the first of each range and the steps between them take less room.
+        steps = np.diff(grams, prepend=np.uint64(0))
+        steps[first] = grams[first]
+        split = lambda values: pa.array([_packed(v) for v in np.split(values, first[1:])], pa.binary())
+        columns = [pa.array(np.full(len(first), rows["chunk"][0].as_py())), pa.array(ranges[first].astype(np.int64)), *map(split, (steps, *counts))]
         return pa.table(columns, ["chunk", "range", "grams", *MODELS])
 
     def score(rows: pa.Table, totals: pa.Table) -> pa.Table:
@@ -118,7 +134,7 @@ def score_against_wanted(documents: DataFrame, wanted: DataFrame, id_column: str
         totals, n = totals.sort_by("range"), np.bincount(row, minlength=len(texts))
         losses = []
         for m in MODELS:
-            count = np.frombuffer(b"".join(totals[m].to_pylist()), np.int64)
+            count = np.concatenate([_unpacked(t) for t in totals[m].to_pylist()]).astype(np.int64)
             # At the start of a text, every word seen there counts as certain.
             together = np.minimum(1, count[pair] / np.where(before == 0, 1, np.maximum(1, count[former])))
             alone = (count[word] + ADDED) / everything[m]
