@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorflow.llm import words
@@ -28,7 +29,7 @@ from floorflow.sources.tables import work_table
 
 #: Distinct terms of the queries that are searched in one pass over the index.
 TERMS_PER_PASS = 50_000
-#: Strata whose bounds are computed together.
+#: Strata that a task reads at once, and whose bounds are computed together.
 STRATA_AT_ONCE = 256
 #: Texts whose terms are counted together.
 ROWS_AT_ONCE = 256
@@ -129,6 +130,24 @@ def build_index(documents: DataFrame, id_column: str = "doc_id", text_column: st
     return Index(work_table(texts.mapInArrow(lambda batches: _strata(batches, n, total), INDEX_SCHEMA), "index"), n)
 
 
+@contextmanager
+def _few_strata_at_once(spark: SparkSession) -> Iterator[None]:
+    """Let queries that run meanwhile read an index in small batches.
+
+    A row of the index holds the postings of many documents.  Batches of Spark's usual
+    thousands of rows would fill a task's memory with its whole part of the index.
+    """
+    names = ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch")
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name in names:
+            spark.conf.set(name, STRATA_AT_ONCE)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 class _Queries(NamedTuple):
     """Some queries as a matrix: a row for each term, a column for each query."""
 
@@ -241,7 +260,9 @@ def search(index: Index, queries: DataFrame, most: int = 20, id_column: str = "i
     schema = "query long, score long, doc_id long"
     results = spark.createDataFrame([], f"{id_column} long, rank int, doc_id long, score long")
     for ids, block in _in_passes(rows.mapInArrow(_query_terms, "id long, terms array<long>")):
-        shared = spark.sparkContext.broadcast((block.terms, block.weighted(_holding(index.strata, block.terms), index.documents), ids))
+        with _few_strata_at_once(spark):
+            holding = _holding(index.strata, block.terms)
+        shared = spark.sparkContext.broadcast((block.terms, block.weighted(holding, index.documents), ids))
 
         def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms, weights, names = shared.value
@@ -255,5 +276,7 @@ def search(index: Index, queries: DataFrame, most: int = 20, id_column: str = "i
         found = index.strata.mapInArrow(rank, schema)
         order = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
         ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
-        results = results.union(work_table(ranked.select(F.col("query").alias(id_column), "rank", "doc_id", "score"), "ranked"))
+        with _few_strata_at_once(spark):
+            best_rows = work_table(ranked.select(F.col("query").alias(id_column), "rank", "doc_id", "score"), "ranked")
+        results = results.union(best_rows)
     return results

@@ -5,7 +5,9 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from floorflow.llm import best, lexical_search
 from floorflow.llm.lexical_search import build_index, search
@@ -66,3 +68,27 @@ def test_empty_tables_find_nothing(spark, texts):
     some = spark.createDataFrame([(None, "the"), (1, "the")], "doc_id long, text string")
     assert [r.doc_id for r in search(build_index(some), items.where("item_id = 54")).collect()] == [1]
     assert search(build_index(some), items.limit(0)).count() == 0
+
+
+def test_a_task_reads_few_strata_at_once(spark, texts, monkeypatch):
+    index = build_index(spark.createDataFrame(texts[0], "doc_id long, text string").coalesce(1))
+    items = spark.createDataFrame(texts[1], "item_id long, text string")
+    monkeypatch.setattr(lexical_search, "STRATA_AT_ONCE", 4)
+    longest = []
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    def observed(step):
+        def run(*given):
+            longest.append(index.strata.mapInArrow(sizes, "n long").agg(F.max("n")).first()[0])
+            return step(*given)
+
+        return run
+
+    for name in ("_holding", "work_table"):
+        monkeypatch.setattr(lexical_search, name, observed(getattr(lexical_search, name)))
+    assert {tuple(r) for r in search(index, items).collect()} == brute_force(*texts, 20)
+    assert longest == [4, 4]
+    assert index.strata.mapInArrow(sizes, "n long").agg(F.max("n")).first()[0] > 4
