@@ -2,7 +2,7 @@
 
 import pytest
 
-from floorflow.operators import spread, stages
+from floorflow.operators import routing, spread, stages
 from golden import BATCH_1, BATCH_2, events
 
 
@@ -13,3 +13,13 @@ def test_tasks_follow_the_rows(spark, monkeypatch, job):
     monkeypatch.setattr(spread, "ROWS_PER_TASK", 1)
     assert job(log).rdd.getNumPartitions() == log.count() > 8
     assert sorted(map(repr, job(log).collect())) == expected
+
+
+def test_plans_are_spread_as_well(spark, monkeypatch):
+    plans = spark.createDataFrame([(f"L{k % 20}", k % 2 + 1, k, 0, "w", "W") for k in range(40)], "lot_id string, seq int, planned_minutes int, gap_minutes int, worker_id string, worker_name string")
+    route = spark.createDataFrame([(1, "CORTE", 0), (2, "COSTURA", 2)], "seq int, stage string, stage_position int")
+    expected = sorted(map(repr, routing.unique_steps(plans, route).collect()))
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 1)
+    steps = routing.unique_steps(plans, route)
+    assert steps.rdd.getNumPartitions() == 40
+    assert sorted(map(repr, steps.collect())) == expected
