@@ -112,3 +112,14 @@ def test_route_positions_follow_route_order(spark, small_dir):
     route = spark.read.parquet(f"{small_dir}/route_stages.parquet")
     derived = with_stage_position(route.drop("stage_position")).select("seq", "stage", "stage_position")
     assert sorted(derived.collect()) == sorted(route.select("seq", "stage", "stage_position").collect())
+
+
+def test_a_hot_key_is_copied_by_the_root_of_its_rows(spark):
+    rows = [(f"e{k}", "L1", "PICKING", k % 2, 0, 1, f"2025-04-01 08:00:{k % 60:02d}") for k in range(128)]
+    ev = events(spark, rows)
+    hot = stages.hot_keys(ev, hot_rows=2)
+    dealt = stages.in_sub_groups(stages.starts(ev), hot, "event_id", "own", "other")
+    # 64 sub-groups: each start is in eight of them, and the starts fill eight parts.
+    assert dealt.count() == 64 * 8
+    assert dealt.select("own").distinct().count() == dealt.select("other").distinct().count() == 8
+    assert sorted(stages.stage_pairs(ev, hot_rows=2).collect()) == sorted(stages.stage_pairs(ev, hot_rows=10**9).collect())
