@@ -23,6 +23,10 @@ from floorflow.sources.tables import work_table
 
 #: Members of a bucket that all others are compared with before any two are.
 PIVOTS = 3
+#: Buckets with more members get further pivots while these find links.
+LARGE_BUCKET = 100
+#: Further pivots at a time, and how many times at most.
+MORE_PIVOTS, MOST_TIMES = 12, 4
 
 
 def _oriented(a: str, b: str) -> list:
@@ -75,23 +79,48 @@ def linked_in_buckets(
     ``items`` has ``node`` and what the two functions work on, given the names of two
     rows: ``similar`` compares them, ``first_shared`` gives the first bucket of both.
 
-    Every member is compared with a few pivots of its bucket first.  Only buckets that
-    are then still in several components compare these with each other, each pair in one
-    bucket, inside a join that puts out nothing but links.
+    Every member is compared with a few pivots of its bucket first, and in large buckets
+    with further ones, as long as that joins components.  Only buckets that are then still
+    in several components compare these with each other, each pair in one bucket, inside
+    a join that puts out nothing but links.
     """
     items = items.checkpoint()
-    by_hash = [F.min(F.struct(F.xxhash64("node", F.lit(k)), "node"))["node"] for k in range(PIVOTS)]
-    pivots = members.groupBy("bucket").agg(F.array_distinct(F.array(*by_hash)).alias("pivots"))
-    pairs = members.join(pivots, "bucket").select("node", F.explode("pivots").alias("pivot")).where("node != pivot")
-    pairs = pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-    pairs = pairs.join(items.alias("one"), F.col("a") == F.col("one.node")).join(items.alias("other"), F.col("b") == F.col("other.node"))
-    links = pairs.where(similar("one", "other")).select("a", "b").checkpoint()
+    links = _links_to_pivots(members.withColumn("component", F.col("node")), items, similar, range(PIVOTS))
     groups = connected_components(links).checkpoint()
-    placed = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component")).checkpoint()
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
-    rest = placed.join(mixed, "bucket", "left_semi").join(items, "node")
+    placed = _placed(members, groups)
+    for k in range(MOST_TIMES):
+        large = placed.join(_mixed(placed).where(F.col("n") > LARGE_BUCKET).select("bucket"), "bucket", "left_semi")
+        first = PIVOTS + k * MORE_PIVOTS
+        more = _links_to_pivots(large, items, similar, range(first, first + MORE_PIVOTS))
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        groups = connected_components(links).checkpoint()
+        placed = _placed(members, groups)
+    rest = placed.join(_mixed(placed).select("bucket"), "bucket", "left_semi").join(items, "node")
     apart = (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.component") < F.col("other.component"))
     apart &= first_shared("one", "other") == F.col("one.bucket")
     more = rest.alias("one").join(rest.alias("other"), apart & similar("one", "other"))
     more = more.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).checkpoint()
     return groups if more.isEmpty() else connected_components(links.union(more))
+
+
+def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets with their component, which is the node itself if it has no link."""
+    return members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component")).checkpoint()
+
+
+def _mixed(placed: DataFrame) -> DataFrame:
+    """The buckets in several components, with their number of members: ``bucket, n``."""
+    sizes = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
+    return sizes.where("x < y").select("bucket", "n")
+
+
+def _links_to_pivots(placed: DataFrame, items: DataFrame, similar: Callable[[str, str], Column], seeds: range) -> DataFrame:
+    """Links between members of a bucket and its pivots, one for each seed, in other components."""
+    by_hash = [F.min(F.struct(F.xxhash64("node", F.lit(k)), "node", "component")) for k in seeds]
+    pivots = placed.groupBy("bucket").agg(F.array_distinct(F.array(*by_hash)).alias("pivots"))
+    pairs = placed.join(pivots, "bucket").select("node", "component", F.explode("pivots").alias("pivot")).where("component != pivot.component")
+    pairs = pairs.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
+    pairs = pairs.join(items.alias("one"), F.col("a") == F.col("one.node")).join(items.alias("other"), F.col("b") == F.col("other.node"))
+    return pairs.where(similar("one", "other")).select("a", "b").checkpoint()
