@@ -82,32 +82,39 @@ def linked_in_buckets(
     Every member is compared with a few pivots of its bucket first, and in large buckets
     with further ones, as long as that joins components.  Only buckets that are then still
     in several components compare these with each other, each pair in one bucket, inside
-    a join that puts out nothing but links.
+    a join that puts out nothing but links.  After the first pivots, links are kept between
+    components and only for such buckets, so that further steps are small.
     """
     items = items.checkpoint()
     links = _links_to_pivots(members.withColumn("component", F.col("node")), items, similar, range(PIVOTS))
     groups = connected_components(links).checkpoint()
-    placed = _placed(members, groups)
+    placed = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component")).checkpoint()
+    rest = placed.join(_mixed(placed), "bucket", "left_semi").checkpoint()
+    between = rest.select(F.col("component").alias("a"), F.col("component").alias("b")).limit(0)
     for k in range(MOST_TIMES):
-        large = placed.join(_mixed(placed).where(F.col("n") > LARGE_BUCKET).select("bucket"), "bucket", "left_semi")
+        large = rest.join(_mixed(rest).where(F.col("n") > LARGE_BUCKET), "bucket", "left_semi")
         first = PIVOTS + k * MORE_PIVOTS
         more = _links_to_pivots(large, items, similar, range(first, first + MORE_PIVOTS))
         if more.isEmpty():
             break
-        links = links.union(more)
-        groups = connected_components(links).checkpoint()
-        placed = _placed(members, groups)
-    rest = placed.join(_mixed(placed).select("bucket"), "bucket", "left_semi").join(items, "node")
+        between = between.union(more)
+        rest = _renamed(rest, connected_components(more)).checkpoint()
+    rest = rest.join(_mixed(rest), "bucket", "left_semi").join(items, "node")
     apart = (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.component") < F.col("other.component"))
     apart &= first_shared("one", "other") == F.col("one.bucket")
     more = rest.alias("one").join(rest.alias("other"), apart & similar("one", "other"))
-    more = more.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).checkpoint()
-    return groups if more.isEmpty() else connected_components(links.union(more))
+    between = between.union(more.select(F.col("one.component").alias("a"), F.col("other.component").alias("b"))).checkpoint()
+    if between.isEmpty():
+        return groups
+    joined = connected_components(between).checkpoint()
+    return _renamed(groups, joined).unionByName(joined.join(groups, "node", "left_anti"))
 
 
-def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets with their component, which is the node itself if it has no link."""
-    return members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component")).checkpoint()
+def _renamed(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """Rows with a ``component``, which gets the name of the one that it was joined to."""
+    names = joined.select(F.col("node").alias("component"), F.col("component").alias("_joined"))
+    renamed = rows.join(names, "component", "left").withColumn("component", F.coalesce("_joined", "component"))
+    return renamed.select(*rows.columns)
 
 
 def _mixed(placed: DataFrame) -> DataFrame:
@@ -117,10 +124,13 @@ def _mixed(placed: DataFrame) -> DataFrame:
 
 
 def _links_to_pivots(placed: DataFrame, items: DataFrame, similar: Callable[[str, str], Column], seeds: range) -> DataFrame:
-    """Links between members of a bucket and its pivots, one for each seed, in other components."""
+    """Links between the components of a bucket's members and those of its pivots, one for each seed."""
     by_hash = [F.min(F.struct(F.xxhash64("node", F.lit(k)), "node", "component")) for k in seeds]
     pivots = placed.groupBy("bucket").agg(F.array_distinct(F.array(*by_hash)).alias("pivots"))
     pairs = placed.join(pivots, "bucket").select("node", "component", F.explode("pivots").alias("pivot")).where("component != pivot.component")
-    pairs = pairs.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
-    pairs = pairs.join(items.alias("one"), F.col("a") == F.col("one.node")).join(items.alias("other"), F.col("b") == F.col("other.node"))
+    ends = F.struct("node", "component"), F.struct("pivot.node", "pivot.component")
+    pairs = pairs.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y")).select(
+        F.col("x.node").alias("x"), F.col("y.node").alias("y"), F.col("x.component").alias("a"), F.col("y.component").alias("b")
+    )
+    pairs = pairs.distinct().join(items.alias("one"), F.col("x") == F.col("one.node")).join(items.alias("other"), F.col("y") == F.col("other.node"))
     return pairs.where(similar("one", "other")).select("a", "b").checkpoint()
