@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorflow.llm import words
+from floorflow.sources.tables import session_option
 
 FEATURE_BITS = 18
 #: At most so many labelled documents are learned from, those with the least id hashes.
 MAX_TRAINING_ROWS = 12_000
+#: Vectors handed to Python together; one takes about 10 kB.
+VECTORS_AT_ONCE = 500
 EPOCHS = 2
 #: Documents with at least this score count as good.
 GOOD_QUALITY = 0.3
@@ -116,7 +119,8 @@ def train_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc
     )
     rows = documents.select(id_column, F.col(text_column).alias("_text")).join(F.broadcast(chosen), id_column)
     vectors = rows.orderBy("_order", id_column).select("_text", "_label").mapInArrow(_vectors, "label int, index binary, value binary")
-    found = vectors.coalesce(1).mapInArrow(_leader, "index int, weight double").toPandas()
+    with session_option(documents.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", str(VECTORS_AT_ONCE)):
+        found = vectors.coalesce(1).mapInArrow(_leader, "index int, weight double").toPandas()
     weights = np.zeros((1 << FEATURE_BITS) + 1)
     weights[found["index"].to_numpy()] = found["weight"].to_numpy()
     return weights

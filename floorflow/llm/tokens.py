@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from floorflow.llm import words
 
 MAX_KNOWN_WORDS = 1_500_000
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
@@ -107,7 +107,10 @@ class WordEncoder:
         """For each piece of a text column: its first row, all ids, and the rows' offsets in them."""
         for piece in self._pieces(column):
             hashes, first, back = np.unique(piece.hashes, return_index=True, return_inverse=True)
-            new = ~np.isin(hashes, self.known, assume_unique=True)
+            at = np.searchsorted(self.known, hashes)
+            inside = at < len(self.known)
+            new = ~inside
+            new[inside] = self.known[at[inside]] != hashes[inside]
             if len(self.known) + new.sum() > MAX_KNOWN_WORDS:
                 self._forget()
                 new[:] = True
